@@ -88,3 +88,21 @@ def seeded_rank(df: DataFrame, seed: int, key: str, partition_cols: Sequence[str
     hashed = df.withColumn("__h", seeded_hash(seed, key)).withColumn("__one", F.lit(1))
     ranked = running_totals(hashed, ["__h", key], ["__one"], partition_cols, n_buckets)
     return ranked.withColumnRenamed("__one_cum", rank_col).drop("__h", "__one")
+
+
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
+              n_buckets: int = 64) -> DataFrame:
+    """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null for the first).
+
+    Bucket maxima give the prefix over earlier buckets (a small window over
+    bucket ids); a window inside each bucket gives the rest.
+    """
+    b = with_buckets(df, order_col, (), n_buckets)
+    maxima = b.groupBy(_BUCKET).agg(F.max(value_col).alias("__bmax"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select(_BUCKET, F.max("__bmax").over(before).alias("__prev_buckets"))
+    inside = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.select("*", F.max(value_col).over(inside).alias("__prev_rows"))
+    out = local.join(F.broadcast(offsets), _BUCKET)
+    prior = F.greatest(F.col("__prev_buckets"), F.col("__prev_rows"))
+    return out.select(*df.columns, prior.alias(out_col))

@@ -26,7 +26,8 @@ from churnflow.plans.training_data import canonical_training, stratified
 from churnflow.schemas import FEATURES, LABEL, MODEL_FAMILIES
 from churnflow.session import run_folder, shared_root
 from churnflow.sources import layers as lake
-from churnflow.sources.tables import read_table, table_path
+from churnflow.sources.tables import read_table, read_table_stream, table_path
+from churnflow.streaming import scoring as live
 
 CACHE_VERSION = "3"
 RUN_SCHEMA = T.StructType([
@@ -309,17 +310,12 @@ def log_row_error(log: DataFrame):
     return err.otherwise(F.lit(""))
 
 
-def _batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reqs = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint").isin("/predict", "/predict/batch"))
+def score_batch_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Score '/predict' and '/predict/batch' rows; a batch with any invalid row is rejected whole."""
+    reqs = requests.where(F.col("endpoint").isin("/predict", "/predict/batch"))
     verdict = validate_request_rows(reqs)
     resolved = with_resolved_fields(reqs).select("request_id", *FEATURES)
-    return verdict.join(resolved, "request_id")
-
-
-def score_request_batch(spark: SparkSession, tables_dir: str, model_type: str | None = None) -> DataFrame:
-    """Score single and batch requests; a batch with any invalid row is rejected whole."""
-    model = champion_model(spark, tables_dir, model_type)
-    rows = _batch_rows(spark, tables_dir)
+    rows = verdict.join(resolved, "request_id")
     ok = rows.where(F.col("batch_valid"))
     scored = mdl.score(model, ok, ["request_id"])
     rejected = rows.where(~F.col("batch_valid")).select(
@@ -332,14 +328,17 @@ def score_request_batch(spark: SparkSession, tables_dir: str, model_type: str |
     return accepted.unionByName(rejected)
 
 
-def score_by_customer_id(spark: SparkSession, tables_dir: str, end_time: dt.datetime | None = None,
-                         model_type: str | None = None) -> DataFrame:
-    """Score by-id requests from online features; lookup failures and invalid rows are not scored."""
+def score_request_batch(spark: SparkSession, tables_dir: str, model_type: str | None = None) -> DataFrame:
+    """Score single and batch requests with the champion model."""
     model = champion_model(spark, tables_dir, model_type)
-    reqs = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint") == "/predict/customer")
-    looked = lookup_features(reqs, materialize_features(spark, tables_dir, end_time))
-    err = log_row_error(looked)
-    staged = looked.withColumn("__err", err).withColumn(
+    return score_batch_requests(model, read_table(spark, tables_dir, "score_requests"))
+
+
+def score_id_requests(model: PipelineModel, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Score '/predict/customer' rows from the online snapshot; failures are not scored."""
+    reqs = requests.where(F.col("endpoint") == "/predict/customer")
+    looked = lookup_features(reqs, snapshot)
+    staged = looked.withColumn("__err", log_row_error(looked)).withColumn(
         "status", F.when(F.col("status") != "found", F.col("status"))
         .when(F.col("__err") != "", F.lit("rejected")).otherwise(F.lit("scored")))
     scored = mdl.score(model, staged.where(F.col("status") == "scored"), ["request_id"])
@@ -349,6 +348,38 @@ def score_by_customer_id(spark: SparkSession, tables_dir: str, end_time: dt.date
         "churn_probability", "prediction", "confidence")
 
 
+def score_by_customer_id(spark: SparkSession, tables_dir: str, end_time: dt.datetime | None = None,
+                         model_type: str | None = None) -> DataFrame:
+    """Score by-id requests from online features with the champion model."""
+    model = champion_model(spark, tables_dir, model_type)
+    return score_id_requests(model, read_table(spark, tables_dir, "score_requests"),
+                             materialize_features(spark, tables_dir, end_time))
+
+
+def score_any_requests(model: PipelineModel, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Batch and by-id scoring results in one layout (lookup_id null for non-id rows)."""
+    batch = score_batch_requests(model, requests).select(
+        "request_id", "batch_id", F.lit(None).cast("string").alias("lookup_id"), "status", "error",
+        "churn_probability", "prediction", "confidence")
+    by_id = score_id_requests(model, requests, snapshot).join(
+        requests.select("request_id", "batch_id"), "request_id").select(
+        "request_id", "batch_id", "lookup_id", "status", "error", "churn_probability", "prediction", "confidence")
+    return batch.unionByName(by_id)
+
+
+def prediction_log_rows(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Scored rows as prediction-log records: canonical inputs, prediction and a timestamp."""
+    inputs = with_resolved_fields(requests).select("request_id", "received_at", *FEATURES)
+    scored = results.where(F.col("status") == "scored")
+    return scored.join(inputs, "request_id").select(
+        "request_id", "lookup_id", *[F.col(c).cast("double").alias(c) if c not in
+                                     ("gender", "subscription_type", "contract_length") else F.col(c)
+                                     for c in FEATURES],
+        F.col("prediction").cast("bigint").alias("prediction"), F.lit(None).cast("bigint").alias("churned"),
+        F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.to_date("received_at").alias("log_date"))
+
+
 def canonical_request_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payload's keys resolved to the ten canonical model-input names."""
     return canonical_columns(read_table(spark, tables_dir, "score_requests"))
@@ -416,3 +447,14 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, root: str | None =
                                         "gate_failed array<string>, candidate_version bigint, decision string, "
                                         "promoted boolean")
 
+
+
+def score_request_stream(spark: SparkSession, tables_dir: str, end_time: dt.datetime | None = None,
+                         model_type: str | None = None, root: str | None = None) -> DataFrame:
+    """Score the request table read as a stream; same results as batch and by-id scoring."""
+    root = root or run_folder(spark, "score_stream")
+    model = champion_model(spark, tables_dir, model_type)
+    snapshot = materialize_features(spark, tables_dir, end_time)
+    live.run(spark, read_table_stream(spark, tables_dir, "score_requests"), model, snapshot, root,
+             score_any_requests, prediction_log_rows)
+    return live.results(spark, root)

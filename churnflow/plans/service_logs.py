@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnflow.operators.dedup import pick_per_key
-from churnflow.sources.tables import read_table
+from churnflow.session import run_folder
+from churnflow.sources.tables import read_table, read_table_stream
+from churnflow.streaming import request_metrics as live
 
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0]
 BATCH_BOUNDS = [1.0, 5.0, 10.0, 25.0, 50.0, 100.0, 250.0, 500.0, 1000.0]
@@ -315,3 +317,22 @@ SELECT *, finished / 24.0 AS finish_rate_per_h,
        CAST(row_number() OVER (PARTITION BY deployment ORDER BY failed DESC, dag_id, task_id) AS INTEGER) AS rank
 FROM r
 """
+
+
+def streaming_request_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per-window request counts and error share from the access log read as a stream."""
+    root = root or run_folder(spark, "request_metrics")
+    live.run(spark, read_table_stream(spark, tables_dir, "request_log"), root)
+    return live.emitted(spark, root)
+
+
+STREAMING_REQUEST_METRICS_SQL = """
+WITH p AS (SELECT *, max(request_ts) OVER (ORDER BY log_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+           FROM request_log),
+ k AS (SELECT * FROM p WHERE prior IS NULL OR request_ts >= prior - INTERVAL 1 HOUR)
+SELECT time_bucket(INTERVAL 5 MINUTE, request_ts) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors,
+       100.0 * count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_percent,
+       count(*) / 300.0 AS rate_per_s
+FROM k GROUP BY 1
+"""
