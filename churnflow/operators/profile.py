@@ -177,30 +177,28 @@ def box_stats(df: DataFrame, measures: Sequence[str], group: str, k: float = 1.5
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation per ordered pair over pairwise-complete rows.
 
-    Built from ``covar_samp`` and the pairwise standard deviations with a
-    guarded division, so a constant column gives null instead of an error.
-    Each unordered pair is computed once and emitted in both orders.
+    Each row is stacked into one (pair, x, y) entry per unordered pair with
+    both values present, and the pairs are aggregated together; the work per
+    row equals one wide aggregate's, without its huge generated code. The
+    correlation is built from ``covar_samp`` and the pairwise standard
+    deviations with a guarded division, so a constant column gives null
+    instead of an error. Each pair is emitted in both orders.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for a, b in pairs:
-        x, y = present_values(df, a), present_values(df, b)
-        both = x.isNotNull() & y.isNotNull()
-        xa, yb = F.when(both, x), F.when(both, y)
-        n = F.count_if(both)
-        corr = F.try_divide(F.covar_samp(xa, yb), F.stddev_samp(xa) * F.stddev_samp(yb))
-        if a == b:
-            corr = F.when(corr.isNotNull(), F.lit(1.0))
-        aggs.append(F.struct(n.alias("n"), corr.alias("corr")).alias(f"{a}|{b}"))
-    one = df.agg(*aggs)
-    entries = []
-    for a, b in pairs:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"`{a}|{b}`.n").alias("n"), F.col(f"`{a}|{b}`.corr").alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    F.col(f"`{a}|{b}`.n").alias("n"), F.col(f"`{a}|{b}`.corr").alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*")
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), present_values(df, a).alias("x"),
+                 present_values(df, b).alias("y")) for a, b in pairs])).alias("__p")).select("__p.*")
+    stacked = stacked.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    corr = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    per = stacked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), corr.alias("corr"))
+    per = per.withColumn("corr", F.when(F.col("a") == F.col("b"), F.when(F.col("corr").isNotNull(), F.lit(1.0)))
+                         .otherwise(F.col("corr")))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    grid = df.sparkSession.range(1).select(F.explode(names).alias("g")).select("g.*")
+    full = grid.join(per, ["a", "b"], "left").select(
+        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "corr")
+    mirrored = full.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
+    return full.unionByName(mirrored).select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "n", "corr")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.operators.layout import spread_for_cpu
 from churnflow.schemas import BRONZE_FIELDS, EVENT_FIELDS
 
 LONG_FIELDS = {n for n, t in BRONZE_FIELDS if t.simpleString() == "bigint"}
@@ -21,64 +22,74 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value"]
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, bad) for one field: bad is true when a present value fails its type."""
-    sub = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(sub)
-    absent = sub.isNull() | F.is_variant_null(sub)
-    numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|DOUBLE|FLOAT)$")
-    text = F.try_variant_get(sub, "$", "string")
+NUMBER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT"]
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL")
+
+
+def _value(name: str) -> Column:
+    """Typed value of one field from its staged parts (kind, text, number)."""
+    kind, text = F.col(f"__k_{name}"), F.col(f"__t_{name}")
+    number = F.col(f"__d_{name}")
     if name in LONG_FIELDS:
-        dbl = F.try_variant_get(sub, "$", "double")
-        from_num = F.coalesce(F.try_variant_get(sub, "$", "decimal(38,9)").try_cast("bigint"),
-                              F.when(~F.isnan(dbl) & (F.abs(dbl) < F.lit(9.2e18)), dbl.try_cast("bigint")))
+        from_num = F.coalesce(F.col(f"__x_{name}").try_cast("bigint"),
+                              F.when(~F.isnan(number) & (F.abs(number) < F.lit(9.2e18)), number.try_cast("bigint")))
         from_text = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-        value = F.when(numeric, from_num).when(kind == "STRING", from_text)
-    elif name == "total_spend":
-        value = F.when(numeric, F.try_variant_get(sub, "$", "double")).when(
-            kind == "STRING", text.try_cast("double")).cast("float")
-    elif name in TEXT_FIELDS:
-        value = F.when(kind == "STRING", text)
-    elif name == "ingest_date":
-        value = F.when((kind == "STRING") & text.rlike(ISO_DATE), F.try_to_date(text))
-    else:
-        value = F.when((kind == "STRING") & text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
-    bad = ~absent & value.isNull()
-    return F.when(~absent, value), bad
+        return F.when(_is_number(kind), from_num).when(kind == "STRING", from_text)
+    if name == "total_spend":
+        return F.when(_is_number(kind), number).when(kind == "STRING", text.try_cast("double")).cast("float")
+    if name in TEXT_FIELDS:
+        return F.when(kind == "STRING", text)
+    if name == "ingest_date":
+        return F.when((kind == "STRING") & text.rlike(ISO_DATE), F.try_to_date(text))
+    return F.when((kind == "STRING") & text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every topic record with its decoded bronze fields and ``reason`` (null when valid)."""
-    v = F.try_parse_json(F.col("msg_value"))
-    values = []
-    parsed = messages.withColumn("__v", v)
-    cols = []
-    for name in EVENT_FIELDS:
-        value, bad = _field(F.col("__v"), name)
-        cols.append(value.alias(name))
-        values.append((name, bad))
-    typed = parsed.select(*MESSAGE_COLUMNS, "__v", *cols, *[bad.alias(f"__bad_{n}") for n, bad in values])
-    # The reason refers to decoded columns, so it is computed on the typed frame.
-    bad_cols = {f"__bad_{n}": n for n, _ in values}
-    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT<"), F.lit(False))
-    r = F.when(F.col("msg_value").isNull(), F.lit("null_value")).when(~is_object, F.lit("not_json"))
-    for bc, n in bad_cols.items():
-        r = r.when(F.col(bc), F.lit(f"bad_type:{n}"))
+    """Every topic record with its decoded bronze fields and ``reason`` (null when valid).
+
+    Parsing is staged in separate projections (parse once, read each field
+    once, type it once) so no expensive expression is evaluated twice per row.
+    """
+    parsed = spread_for_cpu(messages).select(*MESSAGE_COLUMNS, F.try_parse_json(F.col("msg_value")).alias("__v"))
+    parsed = parsed.select(*MESSAGE_COLUMNS, "__v", F.coalesce(
+        F.schema_of_variant(F.col("__v")).startswith("OBJECT<"), F.lit(False)).alias("__obj"),
+        *[F.try_variant_get(F.col("__v"), f"$.{n}", "variant").alias(f"__s_{n}") for n in EVENT_FIELDS])
+    parts = []
+    for n in EVENT_FIELDS:
+        sub = F.col(f"__s_{n}")
+        parts += [F.schema_of_variant(sub).alias(f"__k_{n}"), F.try_variant_get(sub, "$", "string").alias(f"__t_{n}"),
+                  (sub.isNull() | F.is_variant_null(sub)).alias(f"__a_{n}")]
+        if n in LONG_FIELDS or n == "total_spend":
+            parts.append(F.try_variant_get(sub, "$", "double").alias(f"__d_{n}"))
+        if n in LONG_FIELDS:
+            parts.append(F.try_variant_get(sub, "$", "decimal(38,9)").alias(f"__x_{n}"))
+    staged = parsed.select(*MESSAGE_COLUMNS, "__obj", *parts)
+    typed = staged.select(*MESSAGE_COLUMNS, "__obj", *[
+        F.when(~F.col(f"__a_{n}"), _value(n)).alias(n) for n in EVENT_FIELDS], *[
+        (~F.col(f"__a_{n}") & _value(n).isNull()).alias(f"__bad_{n}") for n in EVENT_FIELDS])
+    r = F.when(F.col("msg_value").isNull(), F.lit("null_value")).when(~F.col("__obj"), F.lit("not_json"))
+    for n in EVENT_FIELDS:
+        r = r.when(F.col(f"__bad_{n}"), F.lit(f"bad_type:{n}"))
     r = (r.when(F.col("customer_id").isNull(), F.lit("missing_customer_id"))
          .when(F.col("created_at").isNull(), F.lit("missing_created_at")))
-    return typed.withColumn("reason", r).drop("__v", *bad_cols)
+    # ``__pid`` is non-deterministic, so Catalyst keeps filters on ``reason`` above this
+    # projection instead of pushing them down and re-running the parsing inline.
+    return typed.select(*MESSAGE_COLUMNS, *EVENT_FIELDS, r.alias("reason"), F.spark_partition_id().alias("__pid"))
 
 
 def bronze_rows(decoded: DataFrame) -> DataFrame:
     """The decodable records as typed bronze rows with their topic position."""
-    return decoded.where(F.col("reason").isNull()).select(
+    return decoded.where(F.col("reason").isNull() & (F.col("__pid") >= 0)).select(
         *EVENT_FIELDS, F.col("msg_partition").cast("int").alias("src_partition"),
         F.col("msg_offset").cast("bigint").alias("src_offset"))
 
 
 def rejected_rows(decoded: DataFrame) -> DataFrame:
     """The records ingest rejects, unchanged, with the first reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
+    return decoded.where(F.col("reason").isNotNull() & (F.col("__pid") >= 0)).select(*MESSAGE_COLUMNS, "reason")
 
 
 def encode_rows(bronze: DataFrame) -> DataFrame:
