@@ -458,3 +458,94 @@ def score_request_stream(spark: SparkSession, tables_dir: str, end_time: dt.date
     live.run(spark, read_table_stream(spark, tables_dir, "score_requests"), model, snapshot, root,
              score_any_requests, prediction_log_rows)
     return live.results(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL for request checks (DuckDB)
+
+_REQ_PAIRS = [("Age", "age"), ("Tenure", "tenure_months"), ("Usage_Frequency", "usage_frequency"),
+              ("Support_Calls", "support_calls"), ("Payment_Delay", "payment_delay_days"),
+              ("Total_Spend", "total_spend"), ("Last_Interaction", "last_interaction_days"), ("Gender", "gender"),
+              ("Subscription_Type", "subscription_type"), ("Contract_Length", "contract_length")]
+
+
+def _key_sql(request: str, canonical: str) -> str:
+    ci = f"list_filter(keys, lambda k: lower(k) = '{request.lower()}')"
+    return (f"CASE WHEN list_contains(keys, '{request}') THEN '{request}' WHEN len({ci}) > 0 THEN {ci}[-1] "
+            f"WHEN list_contains(keys, '{canonical}') THEN '{canonical}' END")
+
+
+def _path(key: str) -> str:
+    return f"('$.\"' || {key} || '\"')"
+
+
+_RESOLVED = (
+    "WITH o AS (SELECT request_id, batch_id, endpoint, CASE WHEN json_valid(payload) THEN payload END AS j "
+    "FROM score_requests WHERE payload IS NOT NULL), "
+    "o2 AS (SELECT *, json_keys(j) AS keys FROM o WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'), "
+    "r AS (SELECT request_id, j, "
+    + ", ".join(f"{_key_sql(r, c)} AS k_{c}" for r, c in _REQ_PAIRS) + " FROM o2) ")
+
+CANONICAL_REQUEST_COLUMNS_SQL = _RESOLVED + (
+    "SELECT request_id, "
+    + ", ".join(f"json_extract_string(j, {_path(f'k_{c}')}) AS {c}" for c in FEATURES)
+    + ", list_filter([" + ", ".join(f"CASE WHEN k_{c} IS NULL THEN '{c}' END" for _, c in _REQ_PAIRS)
+    + "], lambda x: x IS NOT NULL) AS missing FROM r")
+
+_NUM_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _model_error_sql() -> str:
+    parts = ["CASE WHEN len(missing) > 0 THEN 'Missing required fields: ' || array_to_string(missing, ', ')"]
+    for c, lo, hi in MODEL_INPUT_RANGES:
+        t = f"t_{c}"
+        v = (f"(CASE WHEN {t} = 'BOOLEAN' THEN (CASE WHEN s_{c} = 'true' THEN 1.0 ELSE 0.0 END) "
+             f"ELSE TRY_CAST(s_{c} AS DOUBLE) END)")
+        parts.append(f"WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND NOT ({t} IN {_NUM_TYPES} OR {t} = 'BOOLEAN') "
+                     f"THEN '{c} must be a number'")
+        parts.append(f"WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND (isnan({v}) OR {v} < {lo} OR {v} > {hi}) "
+                     f"THEN '{c} must be between {lo} and {hi}'")
+    for c, levels, message in MODEL_INPUT_LEVELS:
+        lv = ", ".join(f"'{x}'" for x in levels)
+        parts.append(f"WHEN NOT coalesce(t_{c} = 'VARCHAR' AND s_{c} IN ({lv}), false) THEN $${message}$$")
+    return " ".join(parts) + " ELSE '' END"
+
+
+VALIDATE_MODEL_INPUTS_SQL = _RESOLVED + (
+    ", v AS (SELECT request_id, list_filter([" + ", ".join(f"CASE WHEN k_{c} IS NULL THEN '{c}' END" for c in FEATURES)
+    + "], lambda x: x IS NOT NULL) AS missing, "
+    + ", ".join(f"json_type(j, {_path(f'k_{c}')}) AS t_{c}, json_extract_string(j, {_path(f'k_{c}')}) AS s_{c}"
+                for c in FEATURES)
+    + " FROM r) SELECT request_id, (" + _model_error_sql() + ") = '' AS is_valid, " + _model_error_sql()
+    + " AS error FROM v")
+
+
+def _request_check_sql() -> str:
+    checks = []
+    ints = [("Age", 18, 65), ("Tenure", 1, 60), ("Usage_Frequency", 1, 30), ("Support_Calls", 0, 10),
+            ("Payment_Delay", 0, 30), ("Last_Interaction", 1, 30)]
+    for n, lo, hi in ints:
+        t, s = f"json_type(j, '$.\"{n}\"')", f"json_extract_string(j, '$.\"{n}\"')"
+        val = (f"CASE WHEN {t} IN {_NUM_TYPES} AND TRY_CAST({s} AS DOUBLE) = floor(TRY_CAST({s} AS DOUBLE)) "
+               f"THEN TRY_CAST({s} AS DOUBLE) WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') "
+               f"THEN TRY_CAST({s} AS DOUBLE) END")
+        checks.append(f"CASE WHEN coalesce(({val}) BETWEEN {lo} AND {hi}, false) THEN NULL ELSE '{n}' END")
+    t, s = "json_type(j, '$.\"Total_Spend\"')", "json_extract_string(j, '$.\"Total_Spend\"')"
+    val = (f"CASE WHEN {t} IN {_NUM_TYPES} THEN TRY_CAST({s} AS DOUBLE) "
+           f"WHEN {t} = 'VARCHAR' THEN TRY_CAST(trim({s}) AS DOUBLE) END")
+    checks.append(f"CASE WHEN coalesce(NOT isnan({val}) AND ({val}) BETWEEN 100 AND 1000, false) THEN NULL "
+                  f"ELSE 'Total_Spend' END")
+    for n, levels in [("Gender", ["Male", "Female"]), ("Subscription_Type", ["Basic", "Standard", "Premium"]),
+                      ("Contract_Length", ["Monthly", "Quarterly", "Annual"])]:
+        t, s = f"json_type(j, '$.\"{n}\"')", f"json_extract_string(j, '$.\"{n}\"')"
+        lv = ", ".join(f"'{x}'" for x in levels)
+        checks.append(f"CASE WHEN coalesce({t} = 'VARCHAR' AND {s} IN ({lv}), false) THEN NULL ELSE '{n}' END")
+    return "list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL)"
+
+
+VALIDATE_REQUESTS_SQL = (
+    "WITH o AS (SELECT request_id, batch_id, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' "
+    "THEN payload END AS j FROM score_requests WHERE endpoint IN ('/predict', '/predict/batch')), "
+    "c AS (SELECT request_id, batch_id, " + _request_check_sql() + " AS violations FROM o), "
+    "b AS (SELECT batch_id, bool_and(len(violations) = 0) AND count(*) BETWEEN 1 AND 1000 AS batch_valid "
+    "FROM c GROUP BY batch_id) "
+    "SELECT request_id, c.batch_id, len(violations) = 0 AS valid, violations, batch_valid FROM c JOIN b USING (batch_id)")
