@@ -37,7 +37,7 @@ def publish_bronze_as_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_events(records: DataFrame, path: str) -> str:
     """Write encoded records as JSON lines (a text sink a stream can replay)."""
-    records.write.mode("overwrite").json(path)
+    records.write.mode("errorifexists").json(path)
     return path
 
 

@@ -29,7 +29,7 @@ from churnflow.sources import layers as lake
 from churnflow.sources.tables import read_table, read_table_stream, table_path
 from churnflow.streaming import scoring as live
 
-CACHE_VERSION = "3"
+CACHE_VERSION = "4"
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("experiment", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("start_time", T.TimestampType()),
@@ -63,10 +63,11 @@ def split_rows(spark: SparkSession, tables_dir: str, test_size: float = 0.2, see
     rows = training_rows(spark, tables_dir)
     key = hashlib.sha1(json.dumps([CACHE_VERSION, _source_fingerprint(spark, table_path(tables_dir, "training_raw")),
                                    test_size, seed]).encode()).hexdigest()[:20]
-    path = f"{shared_root(spark)}/churnflow/splits/{key}"
-    if not lake.path_exists(spark, f"{path}/_SUCCESS"):
-        stratified(rows, "line_no", LABEL, test_size, seed).select("line_no", "split").write.mode(
-            "overwrite").parquet(path)
+    base = f"{shared_root(spark)}/churnflow/splits/{key}"
+    path = _finished_attempt(spark, base, "_SUCCESS")
+    if path is None:
+        path = f"{base}/{lake.new_version_name()}"
+        stratified(rows, "line_no", LABEL, test_size, seed).select("line_no", "split").write.parquet(path)
     parts = spark.read.parquet(path)
     joined = rows.join(parts, "line_no")
     return (joined.where(F.col("split") == "train").drop("split"),
@@ -93,24 +94,46 @@ def model_key(spark: SparkSession, tables_dir: str, family: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
-def _model_path(spark: SparkSession, tables_dir: str, family: str) -> str:
+def _cache_base(spark: SparkSession, tables_dir: str, family: str) -> str:
     if family not in mdl.PRESETS:
         raise ValueError(f"unknown model family {family!r}; known: {', '.join(MODEL_FAMILIES)}")
     return f"{shared_root(spark)}/churnflow/models/{family}-{model_key(spark, tables_dir, family)}"
 
 
+def _finished_attempt(spark: SparkSession, base: str, marker: str) -> str | None:
+    """The oldest attempt folder under ``base`` that holds ``marker`` (attempts never overwrite)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/{marker}")):
+            return f"{base}/{name}"
+    return None
+
+
+def _model_path(spark: SparkSession, tables_dir: str, family: str) -> str | None:
+    return _finished_attempt(spark, _cache_base(spark, tables_dir, family), "_COMPLETE")
+
+
 def model_info(spark: SparkSession, tables_dir: str, family: str) -> dict:
     """Fit details and split metrics of a cached model (fitting it first if needed)."""
     path = _model_path(spark, tables_dir, family)
-    if lake.path_exists(spark, f"{path}/_COMPLETE"):
+    if path is not None:
         return json.loads(spark.read.text(f"{path}/info").first()[0])
     return fitted_model(spark, tables_dir, family)[1]
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, family: str) -> tuple[PipelineModel, dict, str]:
-    """The family's model fitted on the training part: loaded from the cache or fitted and saved."""
+    """The family's model fitted on the training part: loaded from the cache or fitted and saved.
+
+    Each fit is saved to a new attempt folder and marked complete last, so a
+    crashed fit leaves nothing a reader would pick up.
+    """
     path = _model_path(spark, tables_dir, family)
-    if lake.path_exists(spark, f"{path}/_COMPLETE"):
+    if path is not None:
         info = json.loads(spark.read.text(f"{path}/info").first()[0])
         return PipelineModel.load(f"{path}/model"), info, path
     train, test = split_rows(spark, tables_dir)
@@ -119,9 +142,10 @@ def fitted_model(spark: SparkSession, tables_dir: str, family: str) -> tuple[Pip
     metrics = mdl.split_metrics(mdl.score(model, train, keep), mdl.score(model, test, keep), family).first()
     info.update({"features": FEATURES, "label": LABEL, "labels": [0.0, 1.0], "params": mdl.PRESETS[family].params,
                  "metrics": metrics.asDict()})
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(info),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/info")
-    spark.createDataFrame([("ok",)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/_COMPLETE")
+    path = f"{_cache_base(spark, tables_dir, family)}/{lake.new_version_name()}"
+    model.write().save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(info),)], "value string").coalesce(1).write.text(f"{path}/info")
+    spark.createDataFrame([("ok",)], "value string").coalesce(1).write.text(f"{path}/_COMPLETE")
     return model, info, path
 
 
@@ -175,7 +199,8 @@ def train_all_families(spark: SparkSession, tables_dir: str, runs_path: str | No
     for family in families or MODEL_FAMILIES:
         start = dt.datetime.now(dt.timezone.utc)
         try:
-            info, path = model_info(spark, tables_dir, family), _model_path(spark, tables_dir, family)
+            info = model_info(spark, tables_dir, family)
+            path = _model_path(spark, tables_dir, family)
         except Exception:
             # A family that fails to fit is reported by its absence.
             continue
@@ -216,7 +241,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_type: str = "log
     """Save a fitted model with its encoders and feature order, reload it, and score both ways."""
     model, _, _ = fitted_model(spark, tables_dir, model_type)
     folder = folder or f"{run_folder(spark, 'roundtrip')}/model"
-    model.write().overwrite().save(folder)
+    model.write().save(folder)
     reloaded = PipelineModel.load(folder)
     _, test = split_rows(spark, tables_dir)
     a = mdl.score(model, test, ["line_no"]).select("line_no", "churn_probability")
@@ -277,7 +302,7 @@ def export_predictions(spark: SparkSession, tables_dir: str, model_type: str | N
 
 
 def write_predictions_csv(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
@@ -437,9 +462,9 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, root: str | None =
             (F.col("model_name") == "churn_classifier") & (F.col("version") == next_version),
             F.array_union(F.array_remove("aliases", "champion"), F.array(F.lit("champion"))))
             .otherwise(F.array_remove("aliases", "champion")).alias("aliases"), "created_at", "status")
-        moved.write.mode("overwrite").parquet(f"{root}/model_versions")
+        moved.write.mode("errorifexists").parquet(f"{root}/model_versions")
     else:
-        registry.write.mode("overwrite").parquet(f"{root}/model_versions")
+        registry.write.mode("errorifexists").parquet(f"{root}/model_versions")
     row = (family, train_run, eval_id, table.get("f1_score"), table.get("accuracy_score"), table.get("roc_auc"),
            bool(verdict["passed"]), list(verdict["failed"]), int(next_version), decision["decision"], promoted)
     return spark.createDataFrame([row], "model_type string, training_run_id string, evaluation_run_id string, "

@@ -83,7 +83,7 @@ def clean_training_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_processed_csv(df: DataFrame, path: str) -> str:
     """Write the processed training data as CSV with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
@@ -192,7 +192,7 @@ def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_unknown_levels(df: DataFrame, path: str) -> str:
     """Write the lines whose categories fall outside the known levels."""
-    df.where(~F.col("known")).write.mode("overwrite").parquet(path)
+    df.where(~F.col("known")).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -226,7 +226,7 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_code_tables(spark: SparkSession, tables_dir: str, path: str) -> str:
     """Persist the value-to-code tables so codes can be decoded later."""
-    label_code_tables(_training(spark, tables_dir), RAW_TEXT).write.mode("overwrite").parquet(path)
+    label_code_tables(_training(spark, tables_dir), RAW_TEXT).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -251,7 +251,7 @@ def write_holdout(df: DataFrame, split: DataFrame, key: str, path: str) -> dict[
     out = {}
     for part in ("train", "test"):
         target = f"{path}/{part}"
-        joined.where(F.col("split") == part).drop("split").write.mode("overwrite").parquet(target)
+        joined.where(F.col("split") == part).drop("split").write.mode("errorifexists").parquet(target)
         out[part] = target
     return out
 

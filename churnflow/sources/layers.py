@@ -91,6 +91,19 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    Used for per-batch outputs of streams: a replayed batch finds its folder
+    complete and writes nothing; existing data is never removed.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return True
+
+
 def export_parquet(spark: SparkSession, layer_root: str, out_path: str) -> str:
     """Export the current version of a layer to a Parquet folder.
 
@@ -99,5 +112,5 @@ def export_parquet(spark: SparkSession, layer_root: str, out_path: str) -> str:
     current = read_current(spark, layer_root)
     if current is None:
         raise FileNotFoundError(f"no finished version of the table at {layer_root}")
-    current.write.mode("overwrite").parquet(out_path)
+    current.write.mode("errorifexists").parquet(out_path)
     return out_path

@@ -1,8 +1,8 @@
 """Drain the event topic into bronze and quarantine, exactly once.
 
 The stream's offsets live in its checkpoint. Each micro-batch is written to
-folders named by its batch id with overwrite, so a batch replayed after a
-failure replaces its own earlier output instead of adding rows twice. With
+folders named by its batch id; a batch replayed after a failure finds its
+folder complete and adds nothing. With
 ``availableNow`` the query processes what is there and stops; an empty
 batch writes nothing.
 """
@@ -47,8 +47,8 @@ def write_batch(decoded: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     try:
         if decoded.isEmpty():
             return
-        bronze_rows(decoded).write.mode("overwrite").parquet(f"{paths.bronze}/batch_id={batch_id}")
-        rejected_rows(decoded).write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
+        lake.write_once(bronze_rows(decoded), f"{paths.bronze}/batch_id={batch_id}")
+        lake.write_once(rejected_rows(decoded), f"{paths.quarantine}/batch_id={batch_id}")
     finally:
         decoded.unpersist()
 

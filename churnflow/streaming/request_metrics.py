@@ -67,7 +67,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     if newest is not None:
         mark = F.lit(newest - lateness).cast("timestamp")
         closed = merged.where(F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES") <= mark)
-        closed.write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
+        lake.write_once(closed, f"{root}/out/batch_id={batch_id}")
         still_open = merged.where(F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES") > mark)
     else:
         still_open = merged
