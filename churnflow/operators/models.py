@@ -155,10 +155,6 @@ def fit(preset: Preset, train: DataFrame, valid: DataFrame | None = None) -> tup
         train.unpersist()
 
 
-def churn_probability(scored: DataFrame) -> Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus churn_probability, prediction (p >= 0.5) and confidence max(p, 1-p)."""
     inputs = [c for c in dict.fromkeys([*keep, *FEATURES]) if c in df.columns]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnflow.schemas import BRONZE_SCHEMA
 from churnflow.session import run_folder
