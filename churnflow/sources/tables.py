@@ -10,8 +10,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """All times in the retention tables are UTC instants; dates, months and
+    hours are cut in UTC and naive log times are read as UTC, whatever zone
+    the session was started with."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch scan of one table; filters and projections push into the scan."""
+    pin_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -30,6 +39,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     single file is streamed through its parent folder filtered to that file
     name, since the file source needs a folder.
     """
+    pin_utc(spark)
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

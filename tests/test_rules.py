@@ -168,3 +168,14 @@ def test_gold_keeps_nan_text_for_tenure_zero(spark):
     gold = gold_from_silver(silver_from_bronze(spark.createDataFrame(rows, BRONZE_SCHEMA)),
                             F.lit(dt.datetime(2026, 1, 2, tzinfo=UTC)))
     assert gold.first().tenure_group == "nan"
+
+
+def test_reports_cut_days_in_utc_whatever_the_session_zone(spark, odd_dir):
+    from churnflow.plans import service_logs
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = service_logs.lookup_success_rate(spark, odd_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = service_logs.lookup_success_rate(spark, odd_dir).collect()
+    assert sorted(map(tuple, shifted), key=str) == sorted(map(tuple, utc), key=str)
