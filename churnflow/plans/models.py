@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from churnflow.sources import layers as lake
 from churnflow.sources.tables import read_table, read_table_stream, table_path
 from churnflow.streaming import scoring as live
 
-CACHE_VERSION = "4"
+CACHE_VERSION = "5"
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("experiment", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("start_time", T.TimestampType()),
@@ -188,6 +189,26 @@ def run_record(spark: SparkSession, experiment: str, tags: dict[str, str], metri
     return spark.createDataFrame([row], RUN_SCHEMA)
 
 
+def ensure_fitted(spark: SparkSession, tables_dir: str, families: list[str] | None = None,
+                  workers: int = 3) -> dict[str, dict | None]:
+    """Fit (or load) several families concurrently; a failed family maps to None.
+
+    Fits are independent Spark jobs, so a few of them share the cluster at
+    once instead of queueing behind each other's many small stages.
+    """
+    families = list(families or MODEL_FAMILIES)
+    split_rows(spark, tables_dir)
+
+    def one(family: str) -> dict | None:
+        try:
+            return model_info(spark, tables_dir, family)
+        except Exception:
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return dict(zip(families, pool.map(one, families)))
+
+
 def train_all_families(spark: SparkSession, tables_dir: str, runs_path: str | None = None,
                        families: list[str] | None = None) -> DataFrame:
     """Fit every family on the same split, log one training run each, report their metrics.
@@ -195,6 +216,7 @@ def train_all_families(spark: SparkSession, tables_dir: str, runs_path: str | No
     A family that fails to fit is left out and does not stop the others.
     """
     runs_path = runs_path or f"{run_folder(spark, 'runs')}/model_runs"
+    ensure_fitted(spark, tables_dir, families)
     out = []
     for family in families or MODEL_FAMILIES:
         start = dt.datetime.now(dt.timezone.utc)
@@ -216,11 +238,11 @@ def train_all_families(spark: SparkSession, tables_dir: str, runs_path: str | No
 def champion_family(spark: SparkSession, tables_dir: str) -> str:
     """The retraining champion: best held-out F1 over the six families (ties to the first listed)."""
     best = None
+    infos = ensure_fitted(spark, tables_dir)
     for family in MODEL_FAMILIES:
-        try:
-            f1 = model_info(spark, tables_dir, family)["metrics"]["test_f1_score"]
-        except Exception:
+        if infos.get(family) is None:
             continue
+        f1 = infos[family]["metrics"]["test_f1_score"]
         if best is None or f1 > best[1]:
             best = (family, f1)
     if best is None:
