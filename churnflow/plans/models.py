@@ -27,6 +27,7 @@ from churnflow.plans.training_data import canonical_training, stratified
 from churnflow.schemas import FEATURES, LABEL, MODEL_FAMILIES
 from churnflow.session import run_folder, shared_root
 from churnflow.sources import layers as lake
+from churnflow.sources.io import log_predictions
 from churnflow.sources.tables import read_table, read_table_stream, table_path
 from churnflow.streaming import scoring as live
 
@@ -596,3 +597,34 @@ VALIDATE_REQUESTS_SQL = (
     "b AS (SELECT batch_id, bool_and(len(violations) = 0) AND count(*) BETWEEN 1 AND 1000 AS batch_valid "
     "FROM c GROUP BY batch_id) "
     "SELECT request_id, c.batch_id, len(violations) = 0 AS valid, violations, batch_valid FROM c JOIN b USING (batch_id)")
+
+
+def scoring_counters(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """Predictions by endpoint and result, and by-id lookups by outcome, as one small table."""
+    joined = results.join(requests.select("request_id", "endpoint"), "request_id")
+    preds = joined.where(F.col("status") == "scored").groupBy("endpoint").agg(
+        F.count_if(F.col("prediction") == 1).alias("churn"), F.count_if(F.col("prediction") == 0).alias("no_churn"))
+    preds = preds.select(F.lit("predictions").alias("counter"), "endpoint", F.explode(F.array(
+        F.struct(F.lit("churn").alias("label"), F.col("churn").alias("count")),
+        F.struct(F.lit("no_churn").alias("label"), F.col("no_churn").alias("count")))).alias("c")).select(
+        "counter", "endpoint", "c.label", "c.count")
+    lookups = joined.where(F.col("endpoint") == "/predict/customer").groupBy("status").agg(
+        F.count(F.lit(1)).alias("count")).select(
+        F.lit("lookups").alias("counter"), F.lit("/predict/customer").alias("endpoint"),
+        F.when(F.col("status").isin("scored", "rejected"), F.lit("success")).otherwise(F.col("status")).alias("label"),
+        "count").groupBy("counter", "endpoint", "label").agg(F.sum("count").alias("count"))
+    return preds.unionByName(lookups)
+
+
+def run_scoring_job(spark: SparkSession, tables_dir: str, log_path: str, end_time: dt.datetime | None = None,
+                    model_type: str | None = None) -> tuple[DataFrame, int]:
+    """Score every request once with one loaded model, append scored rows to the log.
+
+    Returns the counters and the log's row count after the append.
+    """
+    model = champion_model(spark, tables_dir, model_type)
+    requests = read_table(spark, tables_dir, "score_requests")
+    results = score_any_requests(model, requests, materialize_features(spark, tables_dir, end_time)).persist()
+    total = log_predictions(prediction_log_rows(requests, results), log_path)
+    counters = scoring_counters(results, requests)
+    return counters, total

@@ -166,3 +166,11 @@ def test_recent_rows_plan_has_no_python_udf(spark, odd_dir):
     log = spark.read.parquet(f"{odd_dir}/prediction_log.parquet")
     plan = recent_rows(log, days=30, check_empty=False)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_published_snapshot_is_a_complete_version(spark, odd_dir, scratch):
+    from churnflow.plans.store import publish_snapshot
+    path = publish_snapshot(spark, odd_dir, f"{scratch}/online")
+    assert lake.current_version_path(spark, f"{scratch}/online") == path
+    snap = spark.read.parquet(path)
+    assert snap.select("customer_id").distinct().count() == snap.count()
