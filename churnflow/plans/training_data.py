@@ -89,16 +89,19 @@ def write_processed_csv(df: DataFrame, path: str) -> str:
 
 # ---------------------------------------------------------------- feature-file import
 
-def feature_file_from_training(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def feature_file_from_training(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                               event_time_col: str | None = None) -> DataFrame:
     """Raw training lines in the offline feature-source layout.
 
-    Event times are spread over the 90 days before ``load_time`` by a hash of
-    the line number, so re-running gives the same times.
+    Event times come from ``event_time_col`` when the caller has one;
+    otherwise they are spread over the 90 days before ``load_time`` by a hash
+    of the line number, so re-running gives the same times.
     """
     load = F.lit(load_time).cast("timestamp")
     offset_us = F.pmod(F.conv(F.substring(F.md5(F.col("line_no").cast("string")), 1, 15), 16, 10)
                        .cast("bigint"), F.lit(NINETY_DAYS_US)) + 1
-    event = F.timestamp_micros(F.unix_micros(load) - offset_us)
+    event = (F.col(event_time_col).cast("timestamp") if event_time_col
+             else F.timestamp_micros(F.unix_micros(load) - offset_us))
     return raw.select(
         "line_no",
         F.col("customer_id").cast("bigint").cast("string").alias("customer_id"),

@@ -174,3 +174,20 @@ def test_published_snapshot_is_a_complete_version(spark, odd_dir, scratch):
     assert lake.current_version_path(spark, f"{scratch}/online") == path
     snap = spark.read.parquet(path)
     assert snap.select("customer_id").distinct().count() == snap.count()
+
+
+def test_unknown_ids_are_the_not_found_lookups(spark, odd_dir):
+    from churnflow.plans.store import lookup_features, materialize_features, unknown_ids
+    reqs = spark.read.parquet(f"{odd_dir}/score_requests.parquet").where(F.col("endpoint") == "/predict/customer")
+    snap = materialize_features(spark, odd_dir)
+    missing = {r.lookup_id for r in unknown_ids(reqs, snap).collect()}
+    looked = lookup_features(reqs, snap).where(F.col("status") == "not_found")
+    in_snapshot = {r.customer_id for r in snap.select("customer_id").collect()}
+    assert missing == {r.lookup_id for r in looked.collect() if r.lookup_id not in in_snapshot}
+
+
+def test_feature_file_takes_a_given_time_column(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/training_raw.parquet").withColumn(
+        "seen_at", F.lit(dt.datetime(2026, 3, 1, tzinfo=UTC)))
+    out = td.feature_file_from_training(raw, event_time_col="seen_at")
+    assert out.select("event_timestamp").distinct().count() == 1
