@@ -23,7 +23,7 @@ WHITE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029
 CUT = re.compile(r"(?<=\S)(?= )")
 # A word of Latin letters and any ASCII punctuation after it: always two separate token runs.
 WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-MAX_PARTS = 1_000_000
+MAX_PARTS = 2_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -100,40 +100,44 @@ class TextEncoder:
             word = self.characters[32] + word[1:]
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
-    def _encode_new(self, parts: list[str]) -> list[list[int]]:
-        """Ids of unseen parts; plain Latin words skip the tokenizer's text analysis."""
-        out: list[list[int] | None] = []
-        rest, marks, match, words = [], self.marks, WORD_AND_MARKS.fullmatch, self._word_ids
-        for i, part in enumerate(parts):
+    def _learn(self, parts: list[str]) -> None:
+        """Keep the ids of unseen parts; plain Latin words skip the tokenizer's text analysis."""
+        order, rest, ids, lengths = [], [], [], []
+        known, marks, match, words = self.slot, self.marks, WORD_AND_MARKS.fullmatch, self._word_ids
+        for part in parts:
             found = match(part)
             if not found:
-                rest.append(i)
-                out.append(None)
+                rest.append(part)
                 continue
             word, tail = found.groups()
-            if not tail:
-                out.append(words(word))
-                continue
-            if tail not in marks:
-                marks[tail] = words(tail)
-            at = self.slot.get(word)
-            out.append((words(word) if at is None else self.kept.run(at)) + marks[tail])
-        for i, coded in zip(rest, self.tokenizer.encode_batch([parts[i] for i in rest], add_special_tokens=False)):
-            out[i] = coded.ids
-        return out
+            at = known.get(word) if tail else None
+            own = words(word) if at is None else self.kept.run(at)
+            if tail:
+                if tail not in marks:
+                    marks[tail] = words(tail)
+                own = own + marks[tail]
+            order.append(part)
+            ids.extend(own)
+            lengths.append(len(own))
+        for at in range(0, len(rest), 10_000):
+            for coded in self.tokenizer.encode_batch(rest[at:at + 10_000], add_special_tokens=False):
+                own = coded.ids
+                ids.extend(own)
+                lengths.append(len(own))
+        first = self.kept.runs
+        self.kept.add(np.array(ids, dtype=np.uint32), np.array(lengths, dtype=np.int64))
+        known.update(zip(chain(order, rest), range(first, self.kept.runs)))
 
     def slots(self, parts: list[str]) -> np.ndarray:
         """The runs in ``kept`` that hold each part's ids, good until the next call."""
-        if len(self.slot) + len(parts) > self.max_parts and self.slot:
+        unique = dict.fromkeys(parts)
+        new = [p for p in unique if p not in self.slot]
+        if len(self.slot) + len(new) > self.max_parts and self.slot:
             self._forget()
-        known = self.slot
-        new = [p for p in dict.fromkeys(parts) if p not in known]
+            new = list(unique)
         if new:
-            coded = self._encode_new(new)
-            lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-            first = self.kept.runs
-            self.kept.add(np.fromiter(chain.from_iterable(coded), np.uint32, count=int(lengths.sum())), lengths)
-            known.update(zip(new, range(first, first + len(new))))
+            self._learn(new)
+        known = self.slot
         return np.fromiter(map(known.__getitem__, parts), dtype=np.int64, count=len(parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

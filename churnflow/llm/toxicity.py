@@ -21,7 +21,7 @@ from churnflow.llm.arrays import starts_of, text_slices
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
 DIMENSIONS = 8
-MAX_LABELLED = 3000
+MAX_LABELLED = 2400
 MIN_TEXTS = 3  # texts that must hold a subword before it gets a vector
 SHRINK = 0.7  # pull of unhelpful subword vectors towards zero
 SCORES = "doc_id long, score double, predicted int"
