@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.llm import chunk_encoding, host_rules, html_text, packing, token_files, toxicity
+from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, token_files, toxicity
 from churnflow.llm.encoding import tokenizer_path
-from churnflow.session import run_folder
+from churnflow.session import let_workers_import, run_folder
 from churnflow.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -15,6 +15,7 @@ WORD_BPE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -55,5 +56,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark, tables_dir): ...
-def similar_documents(spark, tables_dir): ...
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 90 per cent or more."""
+    return jaccard_join.join_similar(_table(spark, tables_dir, "documents"), 3, 90)
+
+
 def similar_vectors(spark, tables_dir): ...
