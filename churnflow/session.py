@@ -81,3 +81,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where the driver found it.
+
+    On a cluster, install the package on the executors or ship it with ``--py-files``.
+    """
+    source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if source not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([source, *filter(None, known)])
