@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, token_files, toxicity
+from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, token_files, toxicity, vector_join
 from churnflow.llm.encoding import tokenizer_path
 from churnflow.session import let_workers_import, run_folder
 from churnflow.sources.tables import table_path
@@ -61,4 +61,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.join_similar(_table(spark, tables_dir, "documents"), 3, 90)
 
 
-def similar_vectors(spark, tables_dir): ...
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vector_join.join_vectors(_table(spark, tables_dir, "embeddings"))
+
+
