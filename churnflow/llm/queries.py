@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, token_files, toxicity, vector_join
+from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, passage_dedup, token_files, toxicity, vector_join
 from churnflow.llm.encoding import tokenizer_path
 from churnflow.session import let_workers_import, run_folder
 from churnflow.sources.tables import table_path
@@ -55,7 +55,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_text.extract_text(pages, html_text.train_on_pages(pages))
 
 
-def repeated_passages(spark, tables_dir): ...
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    return passage_dedup.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 90 per cent or more."""
     return jaccard_join.join_similar(_table(spark, tables_dir, "documents"), 3, 90)
