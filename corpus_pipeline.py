@@ -1,3 +1,77 @@
-"""From raw documents to packed training sequences, one filter at a time."""
-def run(spark, sf_dir): raise NotImplementedError
-STAGES=[]
+"""From raw documents to packed training sequences, as a chain of written stages.
+
+Each stage works on all rows that the one before it kept. The filters return
+the columns of ``documents``; the last stage returns the place of every piece
+in the training sequences.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnflow.llm import host_rules, jaccard_join, packing, passage_dedup, toxicity
+from churnflow.llm.encoding import tokenizer_path
+from churnflow.session import let_workers_import, run_folder
+from churnflow.sources.tables import table_path
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model does not reject; it is trained on the labelled ones."""
+    let_workers_import(spark)
+    model = toxicity.fit_on_labels(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    toxic = toxicity.score_toxicity(docs, model).where("predicted = 1").select("doc_id")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the quality rules and whose host does."""
+    let_workers_import(spark)
+    failed = host_rules.judge_documents(docs).where("not kept").select("doc_id")
+    return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the one with the smallest id, of each group with similar word shingles."""
+    let_workers_import(spark)
+    copies = jaccard_join.join_similar(docs).where("component_id < doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one holds; those with nothing left go."""
+    let_workers_import(spark)
+    cut = passage_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("left_text"))
+    text = F.when(F.col("left_text").isNull(), F.col("text")).otherwise(F.col("left_text"))
+    joined = docs.join(cut, "doc_id", "left").where("left_text is null or trim(left_text) != ''")
+    joined = joined.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        joined = joined.withColumn("n_chars", F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(
+            F.length("text").cast(kind)))
+    return joined.select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    let_workers_import(spark)
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), 2048, 0)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("quality rules", drop_low_quality),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages on the ``documents`` table, each written and read again before the next."""
+    folder = run_folder(spark, "corpus")
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
