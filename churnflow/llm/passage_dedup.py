@@ -29,7 +29,8 @@ FRAGMENTS = "deal int, docs binary, places binary, sizes binary, bytes binary"
 REMOVALS = "doc_id long, begin long, end long"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 SHORT = 20
-BYTES_PER_DEAL = 16 << 20
+BYTES_PER_DEAL = 6 << 20
+SLICE = 2 << 20  # hashing takes some 60 bytes of memory for each byte of text
 MAX_BROADCAST_ENTRIES = 8_000_000
 BASE = 0x9E3779B97F4A7C15
 
@@ -78,7 +79,7 @@ def _by_deal(deal: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _signs(batches: Iterator[pa.RecordBatch], length: int, deals: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch):
+        for rows, texts in text_slices(batch, limit=SLICE):
             text, _, _, sign = sign_runs(*string_bytes(texts), length)
             docs = rows.column("doc_id").to_numpy()[text]
             out = [(d, docs[r].tobytes(), sign[r].tobytes()) for d, r in _by_deal((sign >> np.uint64(20)) % np.uint64(deals))]
@@ -174,7 +175,7 @@ def earliest_holders(raw: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
 
 def _fragments(batches: Iterator[pa.RecordBatch], length: int, deals: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch):
+        for rows, texts in text_slices(batch, limit=SLICE):
             raw, starts = string_bytes(texts)
             text, at, count, sign = sign_runs(raw, starts, length)
             listed = rows.column("signs")
@@ -229,7 +230,7 @@ def _removals(group: pa.Table, length: int) -> pa.Table:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch):
+        for rows, texts in text_slices(batch, limit=SLICE):
             out = []
             for doc_id, text, begins, ends in zip(rows.column("doc_id").to_pylist(), texts.to_pylist(),
                                                   rows.column("begins"), rows.column("ends")):
