@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,9 @@ class Preset:
 
 PRESETS = {
     "logistic_regression": Preset("logistic_regression", {"maxIter": 1000, "tol": 1e-4, "C": 1.0}, balanced=True),
-    "decision_tree": Preset("decision_tree", {"impurity": "gini", "maxDepth": 15, "minInstancesPerNode": 10,
+    "decision_tree": Preset("decision_tree", {"impurity": "gini", "maxDepth": 15, "minInstancesPerNode": 30,
                                               "minInfoGain": 0.01}, balanced=True),
-    "random_forest": Preset("random_forest", {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 4,
+    "random_forest": Preset("random_forest", {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 5,
                                               "featureSubsetStrategy": "sqrt", "bootstrap": True},
                             balanced=True),
     "boosted_trees": Preset("boosted_trees", {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05,
@@ -89,9 +89,12 @@ def _estimator(preset: Preset, n_train: int, rounds: int | None = None):
 def build_pipeline(preset: Preset, n_train: int, rounds: int | None = None) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__code", stringOrderType="alphabetAsc",
                               handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    inputs = [f"{c}__code" if c in CATEGORICAL_FEATURES else c for c in FEATURES]
+    # Requests may leave numbers out; those get the median of the training rows.
+    filled = Imputer(strategy="median", inputCols=list(NUMERIC_FEATURES),
+                     outputCols=[f"{c}__filled" for c in NUMERIC_FEATURES])
+    inputs = [f"{c}__code" if c in CATEGORICAL_FEATURES else f"{c}__filled" for c in FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[*indexers, assembler, _estimator(preset, n_train, rounds)])
+    return Pipeline(stages=[*indexers, filled, assembler, _estimator(preset, n_train, rounds)])
 
 
 def _label_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
@@ -100,11 +103,16 @@ def _label_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     return counts.crossJoin(tot).select(label, (F.col("__n") / (F.col("__k") * F.col("__c"))).alias(WEIGHT))
 
 
-def _best_round(model: PipelineModel, valid: DataFrame) -> tuple[int, float]:
-    """(round, loss) with the lowest validation log loss of a fitted boosted model (1-based)."""
+def _best_round(model: PipelineModel, valid: DataFrame, patience: int | None = None) -> tuple[int, float]:
+    """(round, loss) with the lowest validation log loss (1-based), up to the first ``patience`` rounds without gain."""
     prepared = PipelineModel(stages=model.stages[:-1]).transform(valid)
     losses = model.stages[-1].evaluateEachIteration(prepared)
-    best = min(range(len(losses)), key=lambda i: (losses[i], i))
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif patience is not None and i - best >= patience:
+            break
     return best + 1, float(losses[best])
 
 
@@ -143,7 +151,7 @@ def fit(preset: Preset, train: DataFrame, valid: DataFrame | None = None) -> tup
         rounds = min(2 * preset.patience, preset.max_rounds)
         while True:
             model = build_pipeline(preset, n, rounds).fit(train)
-            best, loss = _best_round(model, valid)
+            best, loss = _best_round(model, valid, preset.patience)
             if best + preset.patience <= rounds or rounds >= preset.max_rounds:
                 break
             rounds = min(2 * rounds, preset.max_rounds)

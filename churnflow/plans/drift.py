@@ -16,6 +16,7 @@ from churnflow.operators.ranks import running_totals
 from churnflow.plans.predictions import RECENT_PREDICTIONS_SQL, recent_rows
 from churnflow.plans.training_data import canonical_training
 from churnflow.schemas import FEATURES, NUMERIC_FEATURES
+from churnflow.session import shared_root
 from churnflow.sources.tables import read_table
 
 NOT_FEATURES = {"target", "prediction", "timestamp", "churned"}
@@ -41,6 +42,7 @@ def drift_inputs(baseline: DataFrame, current: DataFrame, features: list[str] |
     recomputed from the raw rows by each test.
     """
     roles = dr.column_roles(baseline, current, _monitored(features))
+    shared_root(spark)
     counts = dr.value_counts(baseline, current, roles).checkpoint(eager=True)
     return roles, counts, dr.column_summary(counts, roles)
 
@@ -178,6 +180,7 @@ def prediction_drift(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     """
     baseline, current = _windows(spark, tables_dir, as_of, days, baseline_end)
     roles = {"prediction": "numeric", "churned": "numeric"}
+    shared_root(spark)
     counts = dr.value_counts(baseline, current, roles).checkpoint(eager=True)
     summary = dr.column_summary(counts, roles)
     tests = dr.drift_by_tests(counts, summary.withColumn("distinct_values", F.lit(2)))

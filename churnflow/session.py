@@ -63,7 +63,6 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, object store) before running churnflow jobs")
         root = tempfile.mkdtemp(prefix="churnflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -17,6 +17,8 @@ from churnflow.schemas import BRONZE_FIELDS, EVENT_FIELDS
 LONG_FIELDS = {n for n, t in BRONZE_FIELDS if t.simpleString() == "bigint"}
 TEXT_FIELDS = {"gender", "subscription_type", "contract_length"}
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Casts to double also take a Java type suffix such as 500d, which is no number here.
+TYPE_SUFFIX = r"[dDfF]\s*$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value"]
@@ -39,7 +41,8 @@ def _value(name: str) -> Column:
         from_text = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
         return F.when(_is_number(kind), from_num).when(kind == "STRING", from_text)
     if name == "total_spend":
-        return F.when(_is_number(kind), number).when(kind == "STRING", text.try_cast("double")).cast("float")
+        return F.when(_is_number(kind), number).when(
+            (kind == "STRING") & ~text.rlike(TYPE_SUFFIX), text.try_cast("double")).cast("float")
     if name in TEXT_FIELDS:
         return F.when(kind == "STRING", text)
     if name == "ingest_date":
@@ -65,7 +68,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         if n in LONG_FIELDS or n == "total_spend":
             parts.append(F.try_variant_get(sub, "$", "double").alias(f"__d_{n}"))
         if n in LONG_FIELDS:
-            parts.append(F.try_variant_get(sub, "$", "decimal(38,9)").alias(f"__x_{n}"))
+            parts.append(F.try_variant_get(sub, "$", "decimal(38,18)").alias(f"__x_{n}"))
     staged = parsed.select(*MESSAGE_COLUMNS, "__obj", *parts)
     typed = staged.select(*MESSAGE_COLUMNS, "__obj", *[
         F.when(~F.col(f"__a_{n}"), _value(n)).alias(n) for n in EVENT_FIELDS], *[

@@ -95,12 +95,19 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a finished write is already there.
 
     Used for per-batch outputs of streams: a replayed batch finds its folder
-    complete and writes nothing; existing data is never removed.
+    complete and writes nothing; existing data is never removed. Each attempt
+    writes to a hidden folder of its own, which is renamed once it is
+    complete, so a crash in the middle does not block the next attempt.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{path}/_SUCCESS"):
         return False
-    df.write.mode("errorifexists").format(fmt).save(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(attempt)
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise FileExistsError(f"{path} holds an unfinished write; the complete rows are in {attempt}")
     return True
 
 
