@@ -42,7 +42,7 @@ def drift_inputs(baseline: DataFrame, current: DataFrame, features: list[str] |
     recomputed from the raw rows by each test.
     """
     roles = dr.column_roles(baseline, current, _monitored(features))
-    shared_root(spark)
+    shared_root(baseline.sparkSession)
     counts = dr.value_counts(baseline, current, roles).checkpoint(eager=True)
     return roles, counts, dr.column_summary(counts, roles)
 
