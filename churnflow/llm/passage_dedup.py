@@ -205,6 +205,10 @@ def _removals(group: pa.Table, length: int) -> pa.Table:
     for i in order.tolist():
         number[i] = seen.setdefault(data[starts[i]:starts[i + 1]], i)
     first = np.unique(number)
+    # A fragment can only share a string with another of its sign, so one alone with its sign needs no sorting.
+    sign = sign_runs(gather(raw, starts[first], sizes[first]), starts_of(sizes[first]), length)[3]
+    _, kind, kinds = np.unique(sign, return_inverse=True, return_counts=True)
+    first = first[kinds[kind] > 1]
     owner, holder = earliest_holders(gather(raw, starts[first], sizes[first]), sizes[first], docs[first], length)
     copy = docs[number] < docs
     hit = holder < docs[first][owner]
