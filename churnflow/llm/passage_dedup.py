@@ -25,13 +25,13 @@ from churnflow.llm.arrays import gather, starts_of, string_bytes, text_slices
 from churnflow.session import run_folder
 
 PACKED = "deal int, docs binary, signs binary"
+SHARED = "doc_id long, sign int"
 FRAGMENTS = "deal int, docs binary, places binary, sizes binary, bytes binary"
 REMOVALS = "doc_id long, begin long, end long"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 SHORT = 20
 BYTES_PER_DEAL = 6 << 20
 SLICE = 2 << 20  # hashing takes some 60 bytes of memory for each byte of text
-MAX_BROADCAST_ENTRIES = 8_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -93,7 +93,7 @@ def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def _shared_signs(group: pa.Table) -> pa.Table:
-    """Document and sign wherever the sign occurs in two or more documents."""
+    """Document and last 32 bits of the sign, wherever a sign occurs in two or more documents."""
     docs, signs = _joined(group["docs"], np.int64), _joined(group["signs"], np.uint64)
     order = np.lexsort((docs, signs))
     docs, signs = docs[order], signs[order]
@@ -102,7 +102,7 @@ def _shared_signs(group: pa.Table) -> pa.Table:
     docs, signs = docs[new], signs[new]
     same = signs[1:] == signs[:-1]
     shared = np.append(same, False) | np.append(False, same)
-    return pa.table({"doc_id": docs[shared], "sign": signs[shared].view(np.int64)})
+    return pa.table({"doc_id": docs[shared], "sign": signs[shared].astype(np.uint32).view(np.int32)})
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -179,10 +179,10 @@ def _fragments(batches: Iterator[pa.RecordBatch], length: int, deals: int) -> It
             raw, starts = string_bytes(texts)
             text, at, count, sign = sign_runs(raw, starts, length)
             listed = rows.column("signs")
-            shared = listed.flatten().to_numpy().view(np.uint64)
+            shared = listed.flatten().to_numpy().view(np.uint32)
             of_text = np.repeat(np.arange(len(texts)), listed.value_lengths().to_numpy())
-            mixed = lambda t, s: (s ^ (t.astype(np.uint64) * np.uint64(BASE)))
-            keep = np.isin(mixed(text, sign), mixed(of_text, shared))
+            both = lambda t, s: t.astype(np.uint64) << np.uint64(32) | s.astype(np.uint32)
+            keep = np.isin(both(text, sign), both(of_text, shared))
             text, at, size, sign = text[keep], at[keep], count[keep] + length - 1, sign[keep]
             docs, places = rows.column("doc_id").to_numpy()[text], at - starts[text]
             out = [(d, docs[r].tobytes(), places[r].tobytes(), size[r].tobytes(), gather(raw, at[r], size[r]).tobytes())
@@ -255,11 +255,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"), map(list, zip(*out)))))
 
 
-def _with_lists(rows: DataFrame, lists: DataFrame, entries: int, how: str) -> DataFrame:
-    """Join the documents with their lists: broadcast up to a counted number of entries, shuffled beyond."""
-    return rows.join(F.broadcast(lists) if entries <= MAX_BROADCAST_ENTRIES else lists, "doc_id", how)
-
-
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove from each row of ``docs`` (doc_id, text) every byte covered by a string of
     ``length`` bytes that also starts in a document with a smaller doc_id.
@@ -273,13 +268,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     deals = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_DEAL + 1
     signs = rows.mapInArrow(lambda b: _signs(b, length, deals), PACKED)
-    signs.groupBy("deal").applyInArrow(_shared_signs, "doc_id long, sign long").write.parquet(f"{folder}/signs")
-    shared = spark.read.schema("doc_id long, sign long").parquet(f"{folder}/signs")
-    lists = shared.groupBy("doc_id").agg(F.collect_list("sign").alias("signs"))
-    suspect = _with_lists(rows, lists, shared.count(), "inner")
+    signs.groupBy("deal").applyInArrow(_shared_signs, SHARED).write.parquet(f"{folder}/signs")
+    shared = spark.read.schema(SHARED).parquet(f"{folder}/signs")
+    # Both lists grow with the texts, so they are never broadcast.
+    suspect = rows.join(shared.groupBy("doc_id").agg(F.collect_list("sign").alias("signs")).hint("merge"), "doc_id")
     fragments = suspect.mapInArrow(lambda b: _fragments(b, length, deals), FRAGMENTS)
     fragments.groupBy("deal").applyInArrow(lambda t: _removals(t, length), REMOVALS).write.parquet(f"{folder}/removals")
     removals = spark.read.schema(REMOVALS).parquet(f"{folder}/removals")
     ranges = removals.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("r")).select(
         "doc_id", F.col("r.begin").alias("begins"), F.col("r.end").alias("ends"))
-    return _with_lists(rows, ranges, removals.count(), "left").mapInArrow(_cut, RESULT)
+    return rows.join(ranges.hint("merge"), "doc_id", "left").mapInArrow(_cut, RESULT)
