@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.llm.arrays import starts_of, string_bytes, text_slices
@@ -28,6 +28,7 @@ MEMBERS = "family long, left_block int, right_block int, set_id long, own_block
 BLOCK_SETS = 800
 GROUP_SETS = 32
 COLUMNS = 4096
+PARTS_AT_ONCE = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,6 +114,41 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterato
                  "parts": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))})
 
 
+def thin_parts(ids: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer pairs of part and id that connect the same ids; ``ids`` ascend and have ``counts`` parts each.
+
+    Every part keeps its smallest id. Any other id keeps one of the parts that
+    it shares with the same smallest id, chosen by hash, so that a part that
+    very many ids hold is passed on about once.
+    """
+    owners = np.repeat(ids, counts)
+    order = np.argsort(parts, kind="stable")
+    parts, owners = parts[order], owners[order]
+    head = np.ones(len(parts), bool)
+    head[1:] = parts[1:] != parts[:-1]
+    low = owners[np.flatnonzero(head)][np.cumsum(head) - 1]
+    rest = np.flatnonzero(owners != low)
+    rest = rest[np.lexsort((_mix(parts[rest].view(np.uint64) ^ owners[rest].view(np.uint64)), low[rest], owners[rest]))]
+    new = np.ones(len(rest), bool)
+    new[1:] = (owners[rest[1:]] != owners[rest[:-1]]) | (low[rest[1:]] != low[rest[:-1]])
+    kept = np.concatenate([np.flatnonzero(head), rest[new]])
+    return parts[kept], owners[kept]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thinned parts of each slice of the sets, with equal sets taken once."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("parts").value_lengths().to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // PARTS_AT_ONCE)) + 1
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            rows = batch.slice(begin, end - begin).sort_by("doc_id")
+            first = {key: i for i, key in reversed(list(enumerate(rows.column("set_key").to_pylist())))}
+            rows = rows.take(pa.array(sorted(first.values()), pa.int64()))
+            listed = rows.column("parts")
+            part, owner = thin_parts(rows.column("doc_id").to_numpy(), listed.value_lengths().to_numpy(), listed.flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(owner)], ["part", "id"])
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Full sets of the chosen documents, one row for each pair of blocks that theirs takes part in."""
     for batch in batches:
@@ -199,20 +235,20 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     rows.mapInArrow(lambda b: _sets(b, size, percent), SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
 
-    classes = sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("set_id"), F.min(F.struct("doc_id", "parts"))["parts"].alias("parts"))
-    classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.schema("set_key binary, set_id long, parts array<long>").parquet(f"{folder}/classes")
-    parts = classes.select("set_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    pairs = small_join(parts, shared.select("part", "low"), "part").where("set_id > low").select(
-        F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
-    families = connected_components(pairs)
-
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    chosen = families.join(blocks, "component").select(
+    filled = sets.where("set_key is not null")
+    filled.groupBy("set_key").agg(F.min("doc_id").alias("set_id")).write.parquet(f"{folder}/classes")
+    classes = spark.read.schema("set_key binary, set_id long").parquet(f"{folder}/classes")
+    parts = filled.select("doc_id", "set_key", "parts").mapInArrow(_parts, "part long, id long")
+    low = F.min("id").over(Window.partitionBy("part"))
+    pairs = parts.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id")), "id", "left_semi")
+
+    blocks = families.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        "component", F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("blocks"))
+    families.join(blocks, "component").select(
         F.col("id").alias("doc_id"), F.col("component").alias("family"), "blocks",
-        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")).write.parquet(f"{folder}/chosen")
+    chosen = spark.read.schema("doc_id long, family long, blocks int, block int").parquet(f"{folder}/chosen")
     members = small_join(rows, chosen, "doc_id").withColumnRenamed("doc_id", "set_id").mapInArrow(
         lambda b: _candidates(b, size), MEMBERS)
     links = members.groupBy("family", "left_block", "right_block").applyInArrow(lambda t: _links(t, percent), "a long, b long")

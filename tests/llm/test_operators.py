@@ -122,6 +122,27 @@ def test_jaccard_join_equals_brute_force(docs, texts, size, percent):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), c) for s, c in zip(sets, label)]
 
 
+def test_thinned_parts_connect_the_same_ids():
+    def groups(pairs):
+        label = {i: i for _, i in pairs}
+        for _ in label:
+            low = {}
+            for part, i in pairs:
+                low[part] = min(low.get(part, label[i]), label[i])
+            for part, i in pairs:
+                label[i] = min(label[i], low[part])
+        return label
+
+    draw = np.random.default_rng(3)
+    for most in (3, 40, 400):
+        counts = draw.integers(0, 5, 60)
+        counts[0] = 1
+        ids, parts = np.arange(60, dtype=np.int64) * 7, draw.integers(-most, most, counts.sum())
+        full = list(zip(parts.tolist(), np.repeat(ids, counts).tolist()))
+        thin = list(zip(*(x.tolist() for x in jaccard_join.thin_parts(ids, counts, parts))))
+        assert set(thin) <= set(full) and groups(thin) == groups(full)
+
+
 def test_components_of_a_chain_and_of_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(61)}
