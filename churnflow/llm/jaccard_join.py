@@ -25,10 +25,13 @@ from churnflow.session import run_folder
 
 SETS = "doc_id long, n_shingles long, set_key binary, parts array<long>"
 MEMBERS = "family long, left_block int, right_block int, set_id long, own_block int, shingles binary"
+# A block of a family holds about so many sets and shingles at most; every set is sent once for each block.
 BLOCK_SETS = 800
+BLOCK_SHINGLES = 2_000_000
 GROUP_SETS = 32
 COLUMNS = 4096
 PARTS_AT_ONCE = 1 << 20
+FEW_PARTS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,6 +88,11 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     Sizes fall in classes a factor 100 / percent apart, so similar sets are in
     the same or in neighbouring classes. If sets of up to ``most`` shingles
     are similar, they differ in at most ``most * 2 * (1 - s) / (1 + s)``.
+
+    Empty parts would join sets that have nothing in common, so they count only
+    among few parts. Among more, similar sets agree in empty parts alone only if
+    their differences fall on every other part, a chance of about one in a million
+    for a pair right at the bound, and far less for larger sets.
     """
     share = percent / 100
     own = int(np.floor(np.log(len(shingles)) / -np.log(share) + 1e-9)) if share < 1 else len(shingles)
@@ -97,7 +105,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(shingles[order] ^ np.uint64(77)), dtype=np.uint64)])
         ends = starts_of(np.bincount(part, minlength=parts))
         name = np.arange(parts, dtype=np.uint64) + np.uint64(level << 32)
-        keys.append(_mix(_mix(name) ^ (sums[ends[1:]] - sums[ends[:-1]])))
+        used = (ends[1:] > ends[:-1]) | (parts <= FEW_PARTS)
+        keys.append(_mix(_mix(name) ^ (sums[ends[1:]] - sums[ends[:-1]]))[used])
     return np.concatenate(keys).view(np.int64)
 
 
@@ -155,9 +164,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         for rows, texts in text_slices(batch):
             shingles, starts = shingle_sets(texts, size)
             out = []
-            for i, row in enumerate(rows.select(["set_id", "family", "block", "blocks"]).to_pylist()):
-                data, own = shingles[starts[i]:starts[i + 1]].tobytes(), row["block"]
-                out += [(row["family"], min(own, b), max(own, b), row["set_id"], own, data) for b in range(row["blocks"])]
+            for i, row in enumerate(rows.select(["set_id", "places"]).to_pylist()):
+                data = shingles[starts[i]:starts[i + 1]].tobytes()
+                for place in row["places"]:
+                    own = place["block"]
+                    out += [(place["family"], min(own, b), max(own, b), row["set_id"], own, data) for b in range(place["blocks"])]
                 if len(out) >= 1000 or i == len(texts) - 1:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()))],
@@ -236,19 +247,23 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
 
     filled = sets.where("set_key is not null")
-    filled.groupBy("set_key").agg(F.min("doc_id").alias("set_id")).write.parquet(f"{folder}/classes")
-    classes = spark.read.schema("set_key binary, set_id long").parquet(f"{folder}/classes")
+    filled.groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.max("n_shingles").alias("size")).write.parquet(f"{folder}/classes")
+    classes = spark.read.schema("set_key binary, set_id long, size long").parquet(f"{folder}/classes")
     parts = filled.select("doc_id", "set_key", "parts").mapInArrow(_parts, "part long, id long")
     low = F.min("id").over(Window.partitionBy("part"))
     pairs = parts.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b"))
-    families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id")), "id", "left_semi")
-
-    blocks = families.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1").select(
-        "component", F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("blocks"))
-    families.join(blocks, "component").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("family"), "blocks",
-        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")).write.parquet(f"{folder}/chosen")
-    chosen = spark.read.schema("doc_id long, family long, blocks int, block int").parquet(f"{folder}/chosen")
+    families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id"), "size"), "id")
+
+    # Similar sets are in the same size class or in neighbouring ones, so each set meets those of its own class and the next.
+    level = F.floor(F.log("size") / -np.log(percent / 100) + 1e-9) if percent < 100 else F.col("size")
+    families = families.withColumn("level", F.explode(F.array(level, level + 1))).select(
+        "id", "size", F.xxhash64("component", "level").alias("family"))
+    blocks = families.groupBy("family").agg(F.count("*").alias("sets"), F.sum("size").alias("sizes")).where("sets > 1").select(
+        "family", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("sizes") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    families.join(blocks, "family").groupBy(F.col("id").alias("doc_id")).agg(F.collect_list(F.struct(
+        "family", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))).alias("places")).write.parquet(
+            f"{folder}/chosen")
+    chosen = spark.read.parquet(f"{folder}/chosen")
     members = small_join(rows, chosen, "doc_id").withColumnRenamed("doc_id", "set_id").mapInArrow(
         lambda b: _candidates(b, size), MEMBERS)
     links = members.groupBy("family", "left_block", "right_block").applyInArrow(lambda t: _links(t, percent), "a long, b long")
