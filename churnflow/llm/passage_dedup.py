@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnflow.llm.arrays import gather, starts_of, string_bytes, text_slices
 from churnflow.session import run_folder
@@ -251,17 +252,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(data[at:])
                 left = b"".join(kept)
                 out.append((doc_id, len(data), removed, spans, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
-            yield pa.RecordBatch.from_pydict(dict(zip(
-                ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"), map(list, zip(*out)))))
+            found = dict(zip(("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"), map(list, zip(*out))))
+            if "carried" in rows.schema.names:
+                found["carried"] = rows.column("carried")
+            yield pa.RecordBatch.from_pydict(found)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = None) -> DataFrame:
     """Remove from each row of ``docs`` (doc_id, text) every byte covered by a string of
     ``length`` bytes that also starts in a document with a smaller doc_id.
 
     Texts are compared as UTF-8 bytes, as they came in; null texts count as
     empty. Returns sizes, the SHA-256 of the bytes kept, and ``kept_text``,
     where characters cut in two are dropped. Rows without a doc_id are left out.
+    The value of ``carried`` for each row, if given, is returned with it.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "passages")
@@ -277,4 +281,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     removals = spark.read.schema(REMOVALS).parquet(f"{folder}/removals")
     ranges = removals.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("r")).select(
         "doc_id", F.col("r.begin").alias("begins"), F.col("r.end").alias("ends"))
-    return rows.join(ranges.hint("merge"), "doc_id", "left").mapInArrow(_cut, RESULT)
+    result = StructType.fromDDL(RESULT)
+    if carried is not None:
+        rows = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried")).where("doc_id is not null")
+        result = result.add(rows.schema["carried"])
+    return rows.join(ranges.hint("merge"), "doc_id", "left").mapInArrow(_cut, result)

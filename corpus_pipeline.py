@@ -31,9 +31,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
 
 
+def take_repeats_once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    folder = run_folder(docs.sparkSession, "single-rows")
+    docs.dropDuplicates(["doc_id", "text"]).write.parquet(folder)
+    return docs.sparkSession.read.schema(docs.schema).parquet(folder)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group with similar word shingles."""
+    """One document, the one with the smallest id, of each group with similar word shingles; repeated rows are taken once."""
     let_workers_import(spark)
+    docs = take_repeats_once(docs)
     copies = jaccard_join.join_similar(docs).where("component_id < doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -41,15 +51,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those with nothing left go."""
     let_workers_import(spark)
-    cut = passage_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("left_text"))
-    text = F.when(F.col("left_text").isNull(), F.col("text")).otherwise(F.col("left_text"))
-    joined = docs.join(cut, "doc_id", "left").where("left_text is null or trim(left_text) != ''")
-    joined = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
+    # Each row travels with its own text, so repeated rows stay as many as they were.
+    row = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cut = passage_dedup.remove_repeats(docs, carried=row).where("n_removed = 0 or trim(kept_text) != ''")
+    columns = {c: F.col(f"carried.row.{c}") for c in docs.columns if c != "text"}
+    columns["text"] = F.when(~F.col("carried.no_text"), F.col("kept_text"))
+    if "n_chars" in columns:
         kind = docs.schema["n_chars"].dataType
-        joined = joined.withColumn("n_chars", F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast(kind)))
-    return joined.select(docs.columns)
+        columns["n_chars"] = F.when(F.col("n_removed") == 0, columns["n_chars"]).otherwise(F.length("kept_text").cast(kind))
+    return cut.select(*[columns[c].alias(c) for c in docs.columns]).union(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

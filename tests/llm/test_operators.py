@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from churnflow.llm import (chunk_encoding, host_rules, html_text, jaccard_join, packing, passage_dedup, token_files, toxicity,
                            vector_join, warc)
 from churnflow.llm.components import connected_components
@@ -122,6 +123,22 @@ def test_jaccard_join_equals_brute_force(docs, texts, size, percent):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), c) for s, c in zip(sets, label)]
 
 
+def test_pipeline_stages_with_a_repeated_row(spark):
+    unique = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    passage = unique("shared")
+    first, second = f"{unique('a')} A{passage}", f"{unique('b')} B{passage}C {unique('c')}"
+    rows = [(1, "x", first, len(first))] + [(2, "y", second, len(second))] * 3
+    rows += [(3, None, None, None), (4, "z", passage, len(passage)), (None, "n", "no id", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars int")
+    once = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, once), key=repr) == sorted(set(rows), key=repr)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut.schema.names == docs.schema.names
+    left = f"{unique('b')} BC {unique('c')}"
+    found = sorted(map(tuple, cut.collect()), key=repr)
+    assert found == sorted([rows[0], *[(2, "y", left, len(left))] * 3, rows[4], rows[6]], key=repr)
+
+
 def test_thinned_parts_connect_the_same_ids():
     def groups(pairs):
         label = {i: i for _, i in pairs}
