@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 TEXTS = "page_id long, url string, text string, n_chars long"
 MAX_LABELLED = 200
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style noscript template svg iframe textarea select object canvas audio video math".split())
+HIDDEN = set("head title script style noscript template svg iframe textarea select object canvas audio video".split())
+# Its end tag may be left out: a head ends where text or any element but these begins.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCK = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead title tr ul""".split())
@@ -65,6 +67,10 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.open.pop()
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCK:
@@ -87,6 +93,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         above = self.open[-1][1] if self.open else frozenset()
         if above.isdisjoint(HIDDEN):
             self.parts.append(data)

@@ -214,6 +214,14 @@ def test_page_text_of_marked_and_unmarked_articles():
     assert html_text.page_blocks(None) == [] and model.label([]) == []
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<img src='a.png'>", "<body class='x'><br>"])
+def test_page_text_without_a_closed_head(start):
+    page = (f"<html><head><title>T</title><meta charset='utf-8'><noscript><img src='b'>off</noscript>{start}"
+            "<article><p>Let <math><mi>x</mi></math> be 1.</article>")
+    assert [(b.text, "article" in b.ancestors) for b in html_text.page_blocks(page)] == [("Let x be 1.", True)]
+    assert [b.text for b in html_text.page_blocks("<head><title>T</title>\nPlain text<p>More")] == ["Plain text", "More"]
+
+
 def test_archive_round_trip_and_audit(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", f"<p>{i} é</p>\r\n\r\n") for i in range(150)] + [(150, None, None)],
                                   "page_id long, url string, html string").repartition(2)
