@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.llm.arrays import starts_of
+
 TEXTS = "page_id long, url string, text string, n_chars long"
 MAX_LABELLED = 200
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -180,36 +182,44 @@ def made_up_page(article: list[str], other: list[str], chance: random.Random) ->
 
 def fit_field(pages: list[tuple[list[Block], list[bool]]], epochs: int = 150, rate: float = 0.1,
               shrink: float = 1e-3) -> BlockField:
-    """Maximise the likelihood of the labelled pages by Adam, over all pages side by side."""
-    names = sorted({f for blocks, _ in pages for b in blocks for f in [*b.ancestors, *traits(b)]})
+    """Maximise the likelihood of the labelled pages by Adam, over all pages side by side.
+
+    Memory follows the number of blocks in all pages: the first blocks of all
+    pages come first, then their second ones and so on, with longer pages ahead.
+    """
+    pages = sorted(pages, key=lambda page: -len(page[0]))
+    lengths = np.array([len(b) for b, _ in pages])
+    active = [int((lengths > t).sum()) for t in range(lengths.max(initial=0))]
+    starts = starts_of(np.array(active, np.int64)).tolist()
+    found = [[*b[t].ancestors, *traits(b[t])] for t, n in enumerate(active) for b, _ in pages[:n]]
+    truth = np.array([labels[t] for t, n in enumerate(active) for _, labels in pages[:n]], dtype=np.int64)
+    names = sorted({f for features in found for f in features})
     place = {f: i for i, f in enumerate(names)}
-    longest = max((len(b) for b, _ in pages), default=0)
-    rows = np.zeros((len(pages), longest, len(names)), dtype=np.float32)
-    truth, there = np.zeros((len(pages), longest)), np.zeros((len(pages), longest), bool)
-    for p, (blocks, labels) in enumerate(pages):
-        there[p, :len(blocks)], truth[p, :len(blocks)] = True, labels
-        for t, block in enumerate(blocks):
-            rows[p, t, [place[f] for f in [*block.ancestors, *traits(block)]]] = 1
-    both = there[:, 1:]
-    seen = np.array([[(both & (truth[:, :-1] == a) & (truth[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    held = np.array([place[f] for features in found for f in features], dtype=np.int64)
+    counts = np.array([len(features) for features in found])
+    first = starts_of(counts)[:-1]
+    # Places of every block that has one before it, and of the one before.
+    later = np.arange(starts[1], starts[-1])
+    earlier = later - np.repeat(active[:-1], active[1:])
+    seen = np.bincount(2 * truth[earlier] + truth[later], minlength=4).reshape(2, 2)
     values, mean, square = np.zeros(len(names) + 4), 0.0, 0.0
     for step in range(1, epochs + 1):
         moves = values[-4:].reshape(2, 2)
-        scores = np.zeros((len(pages), longest, 2))
-        scores[:, :, 1] = rows @ values[:-4]
+        scores = np.zeros((len(found), 2))
+        scores[:, 1] = np.add.reduceat(values[held], first)
         ahead, behind = scores.copy(), np.zeros_like(scores)
-        for t in range(1, longest):
-            step_in = np.logaddexp.reduce(ahead[:, t - 1, :, None] + moves, axis=1)
-            ahead[:, t] += step_in
-            back = longest - 1 - t
-            step_out = np.logaddexp.reduce(moves + (scores + behind)[:, back + 1, None, :], axis=2)
-            behind[:, back] = np.where(there[:, back + 1, None], step_out, 0)
+        for t in range(1, len(active)):
+            before = ahead[starts[t - 1]:starts[t - 1] + active[t]]
+            ahead[starts[t]:starts[t + 1]] += np.logaddexp(before[:, :1] + moves[0], before[:, 1:] + moves[1])
+        for t in range(len(active) - 1, 0, -1):
+            after = scores[starts[t]:starts[t + 1]] + behind[starts[t]:starts[t + 1]]
+            behind[starts[t - 1]:starts[t - 1] + active[t]] = np.logaddexp(after[:, :1] + moves[:, 0], after[:, 1:] + moves[:, 1])
         belief = ahead + behind
-        total = np.logaddexp.reduce(belief, axis=2)
-        expected = np.where(there, np.exp(belief[:, :, 1] - total), 0)
-        pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - total[:, 1:, None, None])
-        pairs = (pairs * both[:, :, None, None]).sum(axis=(0, 1))
-        slope = np.concatenate([np.tensordot(expected - truth, rows, 2), (pairs - seen).ravel()]) / len(pages) + shrink * values
+        total = np.logaddexp(belief[:, 0], belief[:, 1])
+        expected = np.exp(belief[:, 1] - total)
+        pairs = np.exp(ahead[earlier][:, :, None] + moves + (scores + behind)[later][:, None, :] - total[later][:, None, None]).sum(axis=0)
+        own = np.bincount(held, np.repeat(expected - truth, counts), len(names))
+        slope = np.concatenate([own, (pairs - seen).ravel()]) / len(pages) + shrink * values
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope * slope
         values -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -217,7 +227,10 @@ def fit_field(pages: list[tuple[list[Block], list[bool]]], epochs: int = 150, ra
 
 
 def train_on_pages(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> BlockField:
-    """Train on up to ``max_labelled`` pages that mark their article, each also in two made-up layouts."""
+    """Train on up to ``max_labelled`` pages that mark their article, each also in two made-up layouts.
+
+    Pages are learned whole, whatever their length.
+    """
     sample = pages.select("page_id", "html").where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(max_labelled)
     chance = random.Random(0)
     examples = []
@@ -225,8 +238,8 @@ def train_on_pages(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> BlockF
         blocks = page_blocks(row["html"])
         labels = marked_page(blocks)
         if labels:
-            examples.append((blocks[:200], labels[:200]))
-            article = [b.text for b, keep in zip(blocks, labels) if keep][:50]
+            examples.append((blocks, labels))
+            article = [b.text for b, keep in zip(blocks, labels) if keep]
             other = [b.text for b, keep in zip(blocks, labels) if not keep] or ["Home"]
             examples += [made_up_page(article, other, chance) for _ in range(2)]
     return fit_field(examples or [made_up_page(["A title", "Some text of an article."], ["Home"], chance) for _ in range(200)])

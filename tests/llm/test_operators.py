@@ -222,6 +222,13 @@ def test_page_text_without_a_closed_head(start):
     assert [b.text for b in html_text.page_blocks("<head><title>T</title>\nPlain text<p>More")] == ["Plain text", "More"]
 
 
+def test_page_text_learns_the_end_of_long_pages(spark):
+    body = "".join(f"<p>Paragraph {i}.</p>" for i in range(250))
+    page = f"<body><article>{body}</article><div class='colophon'>Set in lead.</div>"
+    model = html_text.train_on_pages(spark.createDataFrame([(i, page) for i in range(3)], "page_id long, html string"))
+    assert model.weights[".colophon"] < 0
+
+
 def test_archive_round_trip_and_audit(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", f"<p>{i} é</p>\r\n\r\n") for i in range(150)] + [(150, None, None)],
                                   "page_id long, url string, html string").repartition(2)
