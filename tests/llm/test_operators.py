@@ -139,6 +139,21 @@ def test_pipeline_stages_with_a_repeated_row(spark):
     assert found == sorted([rows[0], *[(2, "y", left, len(left))] * 3, rows[4], rows[6]], key=repr)
 
 
+def test_similar_sets_share_a_part_when_one_deal_fails():
+    # Made-up hashes: all shared shingles lie in parts that also hold a difference when first dealt.
+    draw = np.random.default_rng(5)
+    both = draw.integers(0, 1 << 63, 400_000, dtype=np.uint64)
+    place = (both >> np.uint64(33)).astype(np.int64)
+    left, right = both[:8], both[8:16]
+    good = np.ones(len(both), bool)
+    for parts in (19, 21):  # for 168 shingles of which 90 per cent are shared
+        good &= np.isin(place % parts, place[:16] % parts)
+    shared = both[16:][good[16:]][:160]
+    sets = [np.sort(np.concatenate([shared, own])) for own in (left, right)]
+    assert len(shared) == 160 and 100 * len(shared) >= 90 * (len(shared) + 16)
+    assert len(np.intersect1d(*(jaccard_join.part_keys(s, 90) for s in sets)))
+
+
 def test_thinned_parts_connect_the_same_ids():
     def groups(pairs):
         label = {i: i for _, i in pairs}
