@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.llm.arrays import starts_of
 from churnflow.llm.components import connected_components, tile_labels
 from churnflow.session import run_folder
 
 UNITS = "vec_id long, vector binary"
-VISITS = "cell int, home boolean, id long, copies long, vector binary"
+# ``nest`` is the cell of the vector itself; its row there also lists all cells that it visits.
+VISITS = "cell int, home boolean, nest int, visited array<int>, id long, copies long, vector binary"
 SAMPLE = 20_000
 CELL_VECTORS = 200
 MAX_CODES = 256
@@ -116,16 +118,26 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _tile(rows: pa.Table, cosine: float) -> pa.Table:
-    """Partners of each visiting vector among the members of one cell block."""
+    """Links between the visiting vectors and the members of one cell block.
+
+    A member that visits its guest's cell counts the link there, any other counts it here.
+    """
     home = rows["home"].to_numpy()
     ids, copies, vectors = rows["id"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["vector"])
     linked = vectors[~home] @ vectors[home].T >= cosine
     linked &= ids[~home][:, None] != ids[home][None, :]
     labels, member_labels = tile_labels(linked, ids[~home], ids[home])
     found, reached = linked.any(axis=1), linked.any(axis=0)
+    nests, nest = np.unique(rows["nest"].to_numpy()[~home], return_inverse=True)
+    visited = rows["visited"].combine_chunks().filter(pa.array(home))
+    cells, member = visited.flatten().to_numpy(), np.repeat(np.arange(len(visited)), visited.value_lengths().to_numpy())
+    met = np.isin(cells, nests)
+    returned = np.zeros((len(nests), len(visited)), bool)
+    returned[np.searchsorted(nests, cells[met]), member[met]] = True
+    one_sided = copies[~home] @ (linked & ~returned[nest])
     return pa.table({"a": np.concatenate([ids[~home][found], ids[home][reached]]),
                      "b": np.concatenate([labels[found], member_labels[reached]]),
-                     "links": np.concatenate([(linked @ copies[home])[found], np.zeros(reached.sum(), np.int64)])})
+                     "links": np.concatenate([(linked @ copies[home])[found], one_sided[reached]])})
 
 
 def join_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -158,11 +170,14 @@ def join_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id
                     own, visits = index.cells(_matrix(part.column("vector")))
                     counts = np.array([len(v) for v in visits])
                     row = np.concatenate([np.arange(len(part)), np.repeat(np.arange(len(part)), counts)])
+                    cells = np.concatenate([np.array(v, np.int64) for v in visits])
+                    # Only the first rows, those in the vectors' own cells, have a list that is not empty.
+                    ends = pa.array(np.append(starts_of(counts), np.full(len(cells), len(cells))), pa.int32())
                     taken = part.select(["id", "copies", "vector"]).take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate([own, *map(np.array, visits)]), pa.int32()),
-                         pa.array(np.arange(len(row)) < len(part)), *taken.columns],
-                        ["cell", "home", "id", "copies", "vector"])
+                        [pa.array(np.concatenate([own, cells]), pa.int32()), pa.array(np.arange(len(row)) < len(part)),
+                         pa.array(own[row], pa.int32()), pa.ListArray.from_arrays(ends, pa.array(cells, pa.int32())), *taken.columns],
+                        ["cell", "home", "nest", "visited", "id", "copies", "vector"])
 
         same.mapInArrow(visit, VISITS).write.parquet(f"{folder}/visits-{size}")
         visits = spark.read.schema(VISITS).parquet(f"{folder}/visits-{size}")
@@ -173,7 +188,7 @@ def join_vectors(rows: DataFrame, cosine: float = 0.95, id_column: str = "vec_id
         own_block = F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("guests")))
         dealt = dealt.withColumn("own", own_block).withColumn(
             "other", F.explode(F.sequence(F.lit(0), F.when(F.col("home"), F.col("guests")).otherwise(F.col("homes")) - 1)))
-        dealt = dealt.select("cell", "home", "id", "copies", "vector", F.when(F.col("home"), F.col("own")).otherwise(
+        dealt = dealt.select("cell", "home", "nest", "visited", "id", "copies", "vector", F.when(F.col("home"), F.col("own")).otherwise(
             F.col("other")).alias("home_block"), F.when(F.col("home"), F.col("other")).otherwise(F.col("own")).alias("guest_block"))
         found = dealt.groupBy("cell", "home_block", "guest_block").applyInArrow(lambda t: _tile(t, cosine), "a long, b long, links long")
         tiles = found if tiles is None else tiles.union(found)

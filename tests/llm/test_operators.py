@@ -195,6 +195,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].kept and not found[i].n_links for i in range(len(vectors), len(rows)))
 
 
+def test_links_found_from_one_side_count_for_both(spark, monkeypatch):
+    fit = vector_join.fit_index
+    monkeypatch.setattr(vector_join, "CELL_VECTORS", 4)
+    monkeypatch.setattr(vector_join, "fit_index", lambda *a: vector_join.MultiIndex(fit(*a).codes, 0.02))
+    chance = np.random.default_rng(2)
+    base = chance.normal(size=(200, 16))
+    vectors = np.concatenate([base, base + chance.normal(size=base.shape) * 0.15])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vector_join.join_vectors(rows).collect()}
+    pairs = [(found[i].n_links, found[i + 200].n_links) for i in range(200) if found[i + 200].component_id == i]
+    assert len(pairs) > 50 and set(pairs) == {(1, 1)}
+
+
 def test_host_rules_count_and_judge(spark):
     good = " ".join(f"word{i}" for i in range(20))
     rows = [(i, good, "good") for i in range(9)] + [(9, "a b c d e " * 4, "good")]
