@@ -54,3 +54,30 @@ def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     where = np.repeat(starts - ends[:-1], lengths)
     where += np.arange(ends[-1])
     return pool[where]
+
+
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+    """A flag for each byte value: whether one of the inclusive ranges holds it."""
+    out = np.zeros(256, dtype=bool)
+    for low, high in ranges:
+        out[low:high + 1] = True
+    return out
+
+
+def lower_ascii(raw: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case and all other characters as they are."""
+    return np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
+
+
+def find_words(raw: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of bytes flagged ``inside``, cut at text boundaries: the words, their first byte, their end and their text."""
+    edges = starts[:-1][np.diff(starts) > 0]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edges] = inside[edges]
+    ends[:-1] &= ~inside[1:]
+    ends[edges[1:] - 1] = inside[edges[1:] - 1]
+    first, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(first), [None, pa.py_buffer(starts_of(stop - first)), pa.py_buffer(raw[inside])])
+    return words, first, stop, np.searchsorted(starts, first, side="right") - 1

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.llm import chunk_encoding, host_rules, html_text, jaccard_join, packing, passage_dedup, token_files, toxicity, vector_join
+from churnflow.llm import (chunk_encoding, collocations, decontamination, host_rules, html_text, jaccard_join, manifest, packing,
+                           passage_dedup, token_files, toxicity, vector_join)
 from churnflow.llm.encoding import tokenizer_path
 from churnflow.session import let_workers_import, run_folder
 from churnflow.sources.tables import table_path
@@ -70,3 +73,26 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_join.join_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word runs of benchmark items, and which items those are."""
+    found = decontamination.find_benchmark_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["first"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document against the table's root, with the text of a third of them tampered with.
+
+    Tampering puts A-Z in lower case where 3 divides the CRC-32 of the id.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    digest = lambda text: manifest.row_digest(["doc_id", "source", "lang", "n_chars", text])
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, digest(F.translate("text", ascii_uppercase, ascii_lowercase)))
+    proofs = manifest.prove_rows(docs.select("doc_id", "lang", digest("text").alias("digest"), tampered.alias("claimed")), "doc_id", "lang")
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
