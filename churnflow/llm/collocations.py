@@ -10,7 +10,7 @@ phrases made of survivors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,11 @@ WORD = ~(BREAKS | np.isin(np.arange(256), [0x20, 0x09]))
 SUMMARIES = "part int, keys binary, counts binary"
 PHRASES = "lang string, phrase string, n long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SLICE = 8 << 20
+SLICE = 4 << 20
 BYTES_PER_PART = 32 << 20
 # Counters in a summary for each one that the threshold asks for; more of them make the estimates closer.
 SPARE = 4
+MERGED_AT_ONCE = 1 << 20
 FILTER_BITS = 1 << 28
 CHUNK_BITS = 1 << 20
 
@@ -78,7 +79,8 @@ def _count_slices(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
             keys, counts = np.unique(parts_of(keys, parts).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF),
                                      return_counts=True)
             cuts = np.searchsorted(keys >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
-            out = [(p, keys[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.uint32).tobytes())
+            # Nearly all counts of a slice fit one byte.
+            out = [(p, keys[a:b].astype(np.uint32).tobytes(), counts[a:b].astype(np.min_scalar_type(counts[a:b].max())).tobytes())
                    for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))],
@@ -86,40 +88,50 @@ def _count_slices(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
 
 
 class Summary:
-    """A Misra-Gries summary of weighted keys with up to ``capacity`` counters.
+    """A Misra-Gries summary of weighted keys that keeps every key which occurs ``least`` times or more.
 
-    ``lost`` bounds how much any key's counter, or a missing one, falls short
-    of its true count; it never exceeds the counted mass divided by the capacity.
+    It has more counters than the counted mass divided by ``least``. ``lost``
+    bounds how much a key's counter, or a missing one, falls short of the true
+    count. A cut that would raise it to ``least`` waits until there are more counters.
     """
 
-    def __init__(self, capacity: int):
-        self.capacity, self.lost = capacity, 0
+    def __init__(self, least: int):
+        self.least, self.mass, self.lost = least, 0, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.mass += int(counts.sum(dtype=np.int64))
+        capacity = SPARE * (self.mass // self.least + 1)
         keys, place = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
         counts = np.bincount(place, weights=np.concatenate([self.counts, counts]), minlength=len(keys)).astype(np.int64)
-        if len(keys) > self.capacity:
-            cut = int(np.partition(counts, len(counts) - self.capacity - 1)[len(counts) - self.capacity - 1])
-            self.lost += cut
-            keys, counts = keys[counts > cut], counts[counts > cut] - cut
+        if len(keys) > capacity:
+            cut = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+            if self.lost + cut < self.least:
+                self.lost += cut
+                keys, counts = keys[counts > cut], counts[counts > cut] - cut
         self.keys, self.counts = keys, counts
 
 
-def _survivors(group: pa.Table, least: int, bits: int) -> pa.Table:
-    """Filter bits of the keys in one partition that may occur ``least`` times or more."""
-    slices = [(np.frombuffer(k, np.uint32), np.frombuffer(c, np.uint32)) for k, c in
-              zip(group["keys"].to_pylist(), group["counts"].to_pylist())]
-    mass = sum(int(c.sum(dtype=np.int64)) for _, c in slices)
-    summary = Summary(SPARE * (mass // least + 1))
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
-    for i, pair in enumerate(slices):
-        waiting.append(pair)
-        if i == len(slices) - 1 or sum(len(k) for k, _ in waiting) > 4 * summary.capacity:
+def survivors_of_part(least: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that merges one partition's summaries as they come in and returns the filter bits of the
+    keys that may occur ``least`` times or more."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, part, waiting, size = Summary(least), 0, [], 0
+        for batch in batches:
+            part = batch.column("part")[0].as_py()
+            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
+                keys = np.frombuffer(keys.as_buffer(), np.uint32)
+                waiting.append((keys, np.frombuffer(counts.as_buffer(), f"<u{counts.as_buffer().size // len(keys)}")))
+                size += len(keys)
+                if size > MERGED_AT_ONCE:
+                    summary.merge(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+        if waiting:
             summary.merge(*map(np.concatenate, zip(*waiting)))
-            waiting = []
-    kept = summary.keys[summary.counts + summary.lost >= least]
-    return pa.table({"place": np.unique(filter_place(group["part"][0].as_py(), kept, bits))})
+        kept = summary.keys[summary.counts + summary.lost >= least]
+        yield pa.RecordBatch.from_pydict({"place": np.unique(filter_place(part, kept, bits))})
+
+    return merge
 
 
 def _fill_chunk(group: pa.Table) -> pa.Table:
@@ -136,7 +148,7 @@ def survivor_filter(texts: DataFrame, least: int, bits: int) -> tuple[np.ndarray
     """
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PART + 1
     summaries = texts.mapInArrow(lambda b: _count_slices(b, parts), SUMMARIES)
-    found = summaries.groupBy("part").applyInArrow(lambda t: _survivors(t, least, bits), "place long")
+    found = summaries.groupBy("part").applyInArrow(survivors_of_part(least, bits), "place long")
     # Only the bitmap itself reaches the driver, in chunks.
     chunks = found.withColumn("chunk", F.expr(f"place div {CHUNK_BITS}")).groupBy("chunk").applyInArrow(
         _fill_chunk, "chunk long, bits binary").collect()

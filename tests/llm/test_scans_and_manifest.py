@@ -113,13 +113,13 @@ def test_an_empty_table_has_no_phrases(docs):
 
 def test_summaries_never_lose_a_frequent_key():
     chance = np.random.default_rng(1)
-    summary, true = collocations.Summary(60), Counter()
+    summary, true = collocations.Summary(150), Counter()
     for _ in range(30):
         keys, counts = np.unique((chance.zipf(1.4, 900) % 5000).astype(np.uint32), return_counts=True)
         summary.merge(keys, counts)
         true.update(dict(zip(keys.tolist(), counts.tolist())))
-    mass, kept = sum(true.values()), dict(zip(summary.keys.tolist(), summary.counts.tolist()))
-    assert 0 < summary.lost <= mass / 60 and len(kept) <= 60
+    kept = dict(zip(summary.keys.tolist(), summary.counts.tolist()))
+    assert 0 < summary.lost < 150 and len(kept) < len(true) / 2
     assert all(kept.get(k, 0) <= n <= kept.get(k, 0) + summary.lost for k, n in true.items())
 
 
