@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnflow.schemas import BRONZE_SCHEMA
 from churnflow.session import run_folder
 from churnflow.sources.events import decode_messages, encode_rows, rejected_rows
 from churnflow.sources.tables import read_table
 from churnflow.streaming import ingest as stream
-
-QUARANTINE_SCHEMA = ("topic string, msg_partition int, msg_offset bigint, msg_key string, "
-                     "msg_value string, reason string")
+from churnflow.streaming import silver
 
 
 def ingest_events_to_bronze(spark: SparkSession, tables_dir: str,
-                            paths: stream.IngestPaths | None = None) -> DataFrame:
-    """Drain the topic into bronze (and quarantine) with a checkpointed stream; return bronze."""
-    if paths is None:
-        root = run_folder(spark, "ingest")
-        paths = stream.IngestPaths(f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint")
-    stream.ingest(spark, stream.topic_stream(spark, tables_dir), paths)
-    return stream.read_output(spark, paths.bronze, BRONZE_SCHEMA)
+                            root: str | None = None) -> DataFrame:
+    """Drain the topic into bronze (and quarantine) under ``root`` with a checkpointed stream; return bronze."""
+    root = root or run_folder(spark, "ingest")
+    stream.ingest(spark, stream.topic_stream(spark, tables_dir), root)
+    return stream.ingested(spark, root)
 
 
 def quarantine_bad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +38,9 @@ def write_events(records: DataFrame, path: str) -> str:
 def silver_incremental_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Silver seeded from bronze, then upserted with the topic stream, batch by batch."""
     root = root or run_folder(spark, "silver_merge")
-    state_root, silver_root = f"{root}/latest", f"{root}/silver"
-    stream.seed_silver_state(spark, read_table(spark, tables_dir, "bronze_events"), state_root, silver_root)
-    stream.upsert_stream(spark, stream.topic_stream(spark, tables_dir), state_root, silver_root,
-                         f"{root}/checkpoint")
-    return stream.silver_after_merge(spark, silver_root)
+    silver.merge_rows(read_table(spark, tables_dir, "bronze_events"), root)
+    silver.upsert_stream(stream.topic_stream(spark, tables_dir), root)
+    return silver.read_silver(spark, root)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -322,7 +322,7 @@ FROM r
 def streaming_request_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-window request counts and error share from the access log read as a stream."""
     root = root or run_folder(spark, "request_metrics")
-    live.run(spark, read_table_stream(spark, tables_dir, "request_log"), root)
+    live.run(read_table_stream(spark, tables_dir, "request_log"), root)
     return live.emitted(spark, root)
 
 

@@ -1,29 +1,26 @@
 """Drain the event topic into bronze and quarantine, exactly once.
 
-The stream's offsets live in its checkpoint. Each micro-batch is written to
-folders named by its batch id; a batch replayed after a failure finds its
-folder complete and adds nothing. With
-``availableNow`` the query processes what is there and stops; an empty
-batch writes nothing.
+Beside the rows, every micro-batch records the topic positions it took in.
+Bronze rows, rejects and positions count from one commit on. A record whose
+position is known is skipped, so a replayed batch, a restart in the middle of
+one, and even a new checkpoint over an old bronze table neither lose nor
+repeat a record. With ``availableNow`` the query processes what is there and
+stops; a batch without new records writes nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnflow.operators.layers import latest_bronze_rows, silver_rules
-from churnflow.sources import layers as lake
+from churnflow.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA
+from churnflow.sources.commits import CommitLog
 from churnflow.sources.events import bronze_rows, decode_messages, from_kafka, rejected_rows
 from churnflow.sources.tables import read_table_stream
 
 
-@dataclass(frozen=True)
-class IngestPaths:
-    bronze: str
-    quarantine: str
-    checkpoint: str
+POSITION = ["topic", "msg_partition", "msg_offset"]
+POSITIONS = "topic string, msg_partition int, msg_offset bigint"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str | None = None, kafka: dict[str, str] | None = None,
@@ -41,81 +38,53 @@ def topic_stream(spark: SparkSession, tables_dir: str | None = None, kafka: dict
     return read_table_stream(spark, tables_dir, "event_messages", max_files_per_trigger)
 
 
-def write_batch(decoded: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    """Write one micro-batch's bronze rows and rejects under its batch id."""
-    decoded = decoded.persist()
+def without_known(records: DataFrame, known: DataFrame) -> DataFrame:
+    """``records`` whose topic position is not in ``known``, each position once.
+
+    Only known positions within the batch's own range of offsets are read;
+    for records that arrive in order there are none.
+    """
+    low, high = records.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    known = known.where(F.col("msg_offset").between(low, high)) if low is not None else known
+    return records.dropDuplicates(POSITION).join(known, POSITION, "left_anti")
+
+
+def write_batch(records: DataFrame, root: str) -> None:
+    """Take the new ones of ``records`` into the tables under ``root``, all with one commit."""
+    spark = records.sparkSession
+    log = CommitLog(spark, root)
+    records = records.persist()
     try:
-        if decoded.isEmpty():
-            return
-        lake.write_once(bronze_rows(decoded), f"{paths.bronze}/batch_id={batch_id}")
-        lake.write_once(rejected_rows(decoded), f"{paths.quarantine}/batch_id={batch_id}")
+        while True:
+            entries = log.entries()
+            decoded = decode_messages(without_known(records, log.read("positions", POSITIONS, entries))).persist()
+            try:
+                if decoded.isEmpty():
+                    return
+                if log.commit(len(entries), bronze=log.write(bronze_rows(decoded), "bronze"),
+                              quarantine=log.write(rejected_rows(decoded), "quarantine"),
+                              positions=log.write(decoded.select(*POSITION), "positions")):
+                    return
+                # Another writer committed first and may have taken some of these records.
+            finally:
+                decoded.unpersist()
     finally:
-        decoded.unpersist()
+        records.unpersist()
 
 
-def ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths) -> None:
-    """Run the ingest stream until no new records remain."""
-    query = (decode_messages(records).writeStream
-             .foreachBatch(lambda df, bid: write_batch(df, bid, paths))
-             .option("checkpointLocation", paths.checkpoint)
+def ingest(spark: SparkSession, records: DataFrame, root: str, checkpoint: str | None = None) -> None:
+    """Run the ingest stream into the tables under ``root`` until no new records remain."""
+    query = (records.writeStream.foreachBatch(lambda batch, _: write_batch(batch, root))
+             .option("checkpointLocation", checkpoint or f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a batch-id partitioned output folder (empty frame if nothing was written)."""
-    if not lake.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
-
-
-# ---------------------------------------------------------------- silver upserts
-
-def merge_batch(spark: SparkSession, new_rows: DataFrame, state_root: str, silver_root: str,
-                batch_id: int) -> str | None:
-    """Upsert one batch of decoded rows into silver.
-
-    The state is each customer's newest row *before* validation, since an
-    invalid newest row must keep removing its customer. The new state is the
-    newest row per customer over state plus batch; silver is the valid part
-    of it. Both are published as versions tagged with the batch id, so a
-    replayed batch id is recognised and changes nothing.
-    """
-    done = lake.finished_versions(spark, silver_root)
-    if any(name.endswith(f"-b{batch_id:012d}") for name in done):
-        return lake.current_version_path(spark, silver_root)
-    current = lake.current_version_path(spark, state_root)
-    base = new_rows if current is None else spark.read.parquet(current).unionByName(new_rows)
-    state_path = lake.publish_version(latest_bronze_rows(base), state_root, tag=f"b{batch_id:012d}")
-    state = spark.read.parquet(state_path)
-    return lake.publish_version(state.where(silver_rules()), silver_root, tag=f"b{batch_id:012d}")
-
-
-def seed_silver_state(spark: SparkSession, bronze: DataFrame, state_root: str, silver_root: str) -> None:
-    """Initial state and silver from the full bronze history, before any stream batch."""
-    if lake.current_version_path(spark, state_root) is None:
-        state_path = lake.publish_version(latest_bronze_rows(bronze), state_root, tag="b-00000000001")
-        lake.publish_version(spark.read.parquet(state_path).where(silver_rules()), silver_root,
-                             tag="b-00000000001")
-
-
-def upsert_stream(spark: SparkSession, records: DataFrame, state_root: str, silver_root: str,
-                  checkpoint: str) -> None:
-    """Stream decoded topic records into silver, one atomic upsert per micro-batch."""
-    def handle(df: DataFrame, batch_id: int) -> None:
-        rows = bronze_rows(df)
-        if rows.isEmpty():
-            return
-        merge_batch(spark, rows, state_root, silver_root, batch_id)
-
-    query = (decode_messages(records).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-
+def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze rows taken in so far."""
+    return CommitLog(spark, root).read("bronze", BRONZE_SCHEMA)
 
-def silver_after_merge(spark: SparkSession, silver_root: str) -> DataFrame:
-    current = lake.read_current(spark, silver_root)
-    if current is None:
-        raise FileNotFoundError(f"no silver version at {silver_root}")
-    return current.select(*[c for c in current.columns if c != "batch_id"])
 
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected records so far, each with its first reason."""
+    return CommitLog(spark, root).read("quarantine", QUARANTINE_SCHEMA)

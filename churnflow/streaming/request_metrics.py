@@ -4,9 +4,11 @@ Lateness rule: a line is dropped when its time is more than ``lateness``
 before the newest time among lines written before it (smaller ``log_seq``).
 Spark's watermark only advances between micro-batches, so the rule is
 applied explicitly: inside a batch with a bucketed prefix maximum, across
-batches with the newest time carried in a small state table. Window counts
-stay in that state until the newest time minus the lateness passes the
-window's end; then they are emitted once.
+batches with the newest time so far. Window counts stay open until the
+newest time minus the lateness passes the window's end; then they are emitted
+once. Open windows, emitted ones, the newest time and the last line taken in
+count from one commit on, so a restart at any point, also with a new
+checkpoint, continues where the last commit left off.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.operators.ranks import prior_max
-from churnflow.sources import layers as lake
+from churnflow.sources.commits import CommitLog
 
 STATE_SCHEMA = "window_start timestamp, requests bigint, errors bigint"
 
@@ -46,57 +48,43 @@ def final_metrics(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=
     return finish(window_counts(kept_lines(lines, lateness), minutes), minutes)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                  lateness: dt.timedelta, minutes: int) -> None:
-    """Fold one micro-batch into the window state; emit windows the watermark has passed."""
-    done = lake.finished_versions(spark, f"{root}/state")
-    if any(name.endswith(f"-b{batch_id:012d}") for name in done):
-        return
-    state_path = lake.current_version_path(spark, f"{root}/state")
-    meta_path = lake.current_version_path(spark, f"{root}/clock")
-    carried = spark.read.parquet(meta_path).first()["max_ts"] if meta_path else None
-    carried_col = F.lit(carried).cast("timestamp") if carried is not None else None
-    kept = kept_lines(batch, lateness, carried_col)
-    new = window_counts(kept, minutes)
-    old = spark.read.parquet(state_path) if state_path else spark.createDataFrame([], STATE_SCHEMA)
-    merged = old.unionByName(new).groupBy("window_start").agg(F.sum("requests").alias("requests"),
-                                                              F.sum("errors").alias("errors"))
-    batch_max = batch.agg(F.max("request_ts")).first()[0]
-    newest = max([t for t in (carried, batch_max) if t is not None], default=None)
-    merged = merged.checkpoint(eager=True)
-    if newest is not None:
-        mark = F.lit(newest - lateness).cast("timestamp")
-        closed = merged.where(F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES") <= mark)
-        lake.write_once(closed, f"{root}/out/batch_id={batch_id}")
-        still_open = merged.where(F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES") > mark)
-    else:
-        still_open = merged
-    tag = f"b{batch_id:012d}"
-    lake.publish_version(spark.createDataFrame([(newest,)], "max_ts timestamp"), f"{root}/clock", tag=tag)
-    lake.publish_version(still_open, f"{root}/state", tag=tag)
-
-
-def run(spark: SparkSession, lines: DataFrame, root: str, lateness: dt.timedelta = dt.timedelta(hours=1),
-        minutes: int = 5) -> None:
+def process_batch(batch: DataFrame, root: str, lateness: dt.timedelta, minutes: int) -> None:
+    """Fold one micro-batch into the open windows; emit those that the newest time has passed."""
+    spark = batch.sparkSession
+    log = CommitLog(spark, root)
+    while True:
+        last = log.latest() or {"number": -1, "last_seq": None, "newest": None, "open": None}
+        new = batch if last["last_seq"] is None else batch.where(F.col("log_seq") > last["last_seq"])
+        last_seq, newest = new.agg(F.max("log_seq"), F.unix_micros(F.max("request_ts"))).first()
+        if last_seq is None:
+            return
+        carried = None if last["newest"] is None else F.timestamp_micros(F.lit(last["newest"]))
+        newest = max(newest, last["newest"] or newest)
+        merged = log.read("open", STATE_SCHEMA, [last]).unionByName(window_counts(kept_lines(new, lateness, carried), minutes))
+        merged = merged.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors")).persist()
+        passed = F.unix_micros("window_start") + minutes * 60_000_000 <= newest - lateness // dt.timedelta(microseconds=1)
+        try:
+            if log.commit(last["number"] + 1, last_seq=last_seq, newest=newest, open=log.write(merged.where(~passed), "open"),
+                          emitted=log.write(merged.where(passed), "emitted")):
+                return
+        finally:
+            merged.unpersist()
+
+
+def run(lines: DataFrame, root: str, lateness: dt.timedelta = dt.timedelta(hours=1),
+        minutes: int = 5, checkpoint: str | None = None) -> None:
     """Run the metrics stream until the source is drained."""
     query = (lines.writeStream
-             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, root, lateness, minutes))
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+             .foreachBatch(lambda batch, _: process_batch(batch, root, lateness, minutes))
+             .option("checkpointLocation", checkpoint or f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def emitted(spark: SparkSession, root: str, flush: bool = True, minutes: int = 5) -> DataFrame:
     """Windows emitted so far, plus (with ``flush``) the still-open ones at end of input."""
-    parts = []
-    if lake.path_exists(spark, f"{root}/out"):
-        parts.append(spark.read.parquet(f"{root}/out").drop("batch_id"))
+    log = CommitLog(spark, root)
+    entries = log.entries()
+    out = log.read("emitted", STATE_SCHEMA, entries)
     if flush:
-        open_now = lake.read_current(spark, f"{root}/state")
-        if open_now is not None:
-            parts.append(open_now)
-    if not parts:
-        return finish(spark.createDataFrame([], STATE_SCHEMA), minutes)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(log.read("open", STATE_SCHEMA, entries[-1:]))
     return finish(out, minutes)

@@ -20,7 +20,7 @@ from churnflow.plans.training_data import canonical_training
 from churnflow.schemas import EVENT_FIELDS, FEATURES
 from churnflow.sources import layers as lake
 from churnflow.sources.events import bronze_rows, decode_messages, encode_rows, rejected_rows
-from churnflow.streaming import ingest as stream
+from churnflow.streaming import silver
 
 UTC = dt.timezone.utc
 
@@ -89,13 +89,11 @@ def test_incremental_snapshot_equals_full(spark, odd_dir, scratch):
 def test_silver_merge_in_batches_equals_rebuild(spark, odd_dir, scratch):
     bronze = spark.read.parquet(f"{odd_dir}/bronze_events.parquet")
     decoded = bronze_rows(decode_messages(spark.read.parquet(f"{odd_dir}/event_messages.parquet")))
-    state, silver = f"{scratch}/latest", f"{scratch}/silver"
-    stream.seed_silver_state(spark, bronze, state, silver)
+    silver.merge_rows(bronze, scratch)
     cut = decoded.approxQuantile("src_offset", [0.5], 0.0)[0]
-    stream.merge_batch(spark, decoded.where(F.col("src_offset") <= cut), state, silver, 0)
-    stream.merge_batch(spark, decoded.where(F.col("src_offset") > cut), state, silver, 1)
-    stream.merge_batch(spark, decoded.where(F.col("src_offset") > cut), state, silver, 1)
-    merged = stream.silver_after_merge(spark, silver)
+    for batch in ("src_offset <= {}", "src_offset > {}", "src_offset > {}"):
+        silver.merge_rows(decoded.where(batch.format(cut)), scratch)
+    merged = silver.read_silver(spark, scratch)
     rebuilt = latest_bronze_rows(bronze.unionByName(decoded)).where(silver_rules())
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
 

@@ -2,48 +2,109 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from churnflow.operators.layers import silver_from_bronze
 from churnflow.plans import ingest
 from churnflow.schemas import BRONZE_SCHEMA
-from churnflow.sources.events import bronze_rows, decode_messages
+from churnflow.sources.commits import CommitLog
+from churnflow.sources.events import bronze_rows, decode_messages, rejected_rows
 from churnflow.sources.tables import read_table_stream
 from churnflow.streaming import ingest as stream
 from churnflow.streaming import request_metrics as live
+from churnflow.streaming import silver
 
 
-def test_ingest_restart_repeats_nothing(spark, odd_dir, scratch):
-    paths = stream.IngestPaths(f"{scratch}/bronze", f"{scratch}/quarantine", f"{scratch}/ck")
-    first = ingest.ingest_events_to_bronze(spark, odd_dir, paths).count()
-    again = ingest.ingest_events_to_bronze(spark, odd_dir, paths).count()
-    batch = bronze_rows(decode_messages(spark.read.parquet(f"{odd_dir}/event_messages.parquet"))).count()
-    assert first == again == batch
-    rejected = stream.read_output(spark, paths.quarantine, "reason string").count()
-    assert first + rejected == spark.read.parquet(f"{odd_dir}/event_messages.parquet").count()
-
-
-def test_metrics_stream_over_many_files_equals_batch(spark, odd_dir, scratch):
-    log = spark.read.parquet(f"{odd_dir}/request_log.parquet")
-    folder = f"{scratch}/tables"
-    # Split the log into files by log_seq ranges so the stream sees several micro-batches.
-    bounds = log.approxQuantile("log_seq", [0.25, 0.5, 0.75], 0.0)
-    edges = [None, *bounds, None]
-    for i in range(4):
-        part = log
-        if edges[i] is not None:
-            part = part.where(F.col("log_seq") > edges[i])
-        if edges[i + 1] is not None:
-            part = part.where(F.col("log_seq") <= edges[i + 1])
-        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/request_log.parquet/part={i:02d}")
-    lines = read_table_stream(spark, folder, "request_log", max_files_per_trigger=1)
-    root = f"{scratch}/metrics"
-    live.run(spark, lines.drop("part"), root)
-    got = live.emitted(spark, root)
-    expected = live.final_metrics(log)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert os.path.isdir(f"{root}/checkpoint")
+@pytest.fixture()
+def crash(monkeypatch):
+    """Lets the write or commit with the given number fail once, as a killed job would."""
+    def arm(number: int) -> None:
+        calls, write, commit = [0], CommitLog.write, CommitLog.commit
+
+        def counted(step):
+            def run(log, *args, **kwargs):
+                calls[0] += 1
+                if calls[0] == number:
+                    raise OSError("made up for the test: the job is killed here")
+                return step(log, *args, **kwargs)
+            return run
+
+        monkeypatch.setattr(CommitLog, "write", counted(write))
+        monkeypatch.setattr(CommitLog, "commit", counted(commit))
+    return arm
+
+
+def same_rows(left, right) -> bool:
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def split_table(spark, table: str, folder: str, key: str, pieces: int) -> list[str]:
+    """Write a table's rows into one file for each range of ``key``."""
+    rows = spark.read.parquet(table)
+    edges = [float("-inf"), *rows.approxQuantile(key, [i / pieces for i in range(1, pieces)], 0.0), float("inf")]
+    out = []
+    for i in range(pieces):
+        out.append(f"{folder}/piece={i}")
+        rows.where((F.col(key) > edges[i]) & (F.col(key) <= edges[i + 1])).coalesce(1).write.parquet(out[-1])
+    return out
+
+
+@pytest.mark.parametrize("broken_step, new_checkpoint", [(1, False), (2, True), (3, False), (4, True)])
+def test_ingest_survives_a_crash_at_every_step(spark, odd_dir, scratch, crash, broken_step, new_checkpoint):
+    root = f"{scratch}/tables"
+    crash(broken_step)
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_events_to_bronze(spark, odd_dir, root)
+    assert stream.ingested(spark, root).isEmpty()
+    stream.ingest(spark, stream.topic_stream(spark, odd_dir), root, f"{scratch}/other" if new_checkpoint else None)
+    decoded = decode_messages(spark.read.parquet(f"{odd_dir}/event_messages.parquet"))
+    assert same_rows(stream.ingested(spark, root), bronze_rows(decoded))
+    assert same_rows(stream.quarantined(spark, root), rejected_rows(decoded))
+
+
+def test_a_new_checkpoint_over_old_bronze_loses_and_repeats_nothing(spark, odd_dir, scratch):
+    table = f"{odd_dir}/event_messages.parquet"
+    rows = spark.read.parquet(table)
+    for name, half in (("first", rows.where("msg_offset % 2 = 0")), ("second", rows.where("msg_offset % 3 != 0"))):
+        half.write.parquet(f"{scratch}/{name}/event_messages.parquet")
+    # The halves overlap, and their offsets interleave.
+    for name in ("first", "second", "first"):
+        stream.ingest(spark, stream.topic_stream(spark, f"{scratch}/{name}"), f"{scratch}/tables", tempfile.mkdtemp(dir=scratch))
+    expected = bronze_rows(decode_messages(rows.where("msg_offset % 2 = 0 or msg_offset % 3 != 0")))
+    assert same_rows(stream.ingested(spark, f"{scratch}/tables"), expected)
+
+
+def test_only_the_first_writer_takes_a_number(spark, scratch):
+    log, other = CommitLog(spark, scratch), CommitLog(spark, scratch)
+    assert log.commit(0, by="log") and not other.commit(0, by="other") and other.commit(1, by="other")
+    assert [e["by"] for e in log.entries()] == ["log", "other"] and log.latest()["by"] == "other"
+
+
+@pytest.mark.parametrize("broken_step", [3, 8])
+def test_metrics_survive_a_crash_and_a_new_checkpoint(spark, odd_dir, scratch, crash, broken_step):
+    table, root = f"{odd_dir}/request_log.parquet", f"{scratch}/metrics"
+    split_table(spark, table, f"{scratch}/tables/request_log.parquet", "log_seq", 4)
+    lines = read_table_stream(spark, f"{scratch}/tables", "request_log", max_files_per_trigger=1).drop("piece")
+    crash(broken_step)
+    with pytest.raises(StreamingQueryException):
+        live.run(lines, root)
+    live.run(lines, root, checkpoint=f"{scratch}/other")
+    live.run(lines, root)
+    assert same_rows(live.emitted(spark, root), live.final_metrics(spark.read.parquet(table)))
+
+
+def test_a_small_batch_rewrites_few_parts_of_silver(spark, odd_dir, scratch):
+    bronze = spark.read.parquet(f"{odd_dir}/bronze_events.parquet")
+    silver.merge_rows(bronze, scratch, parts=16)
+    before = CommitLog(spark, scratch).latest()["folders"]
+    silver.merge_rows(bronze.where("customer_id = 1000"), scratch)
+    after = CommitLog(spark, scratch).latest()["folders"]
+    assert sum(before[p] != after[p] for p in after) == 1
+    assert same_rows(silver.read_silver(spark, scratch), silver_from_bronze(bronze))
 
 
 def test_bronze_schema_has_sixteen_columns():
