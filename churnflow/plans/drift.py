@@ -56,8 +56,9 @@ def drift_column_roles(spark: SparkSession, tables_dir: str, as_of: dt.datetime
         "column_name", "role", F.col("distinct_values").cast("bigint"), "baseline_values")
 
 
-def _tests(spark, tables_dir, as_of, days):
-    base, cur = _baseline(spark, tables_dir), _current(spark, tables_dir, as_of, days)
+def _tests(spark, tables_dir, as_of, days, log=None):
+    base = _baseline(spark, tables_dir)
+    cur = _current(spark, tables_dir, as_of, days) if log is None else recent_rows(log, as_of, days)
     _, counts, summary = drift_inputs(base, cur)
     return counts, summary, base, cur
 
@@ -117,7 +118,13 @@ def drift_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime | Non
 def drift_check(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                 days: int = 30) -> DataFrame:
     """The monitoring report: each feature's drift row with the dataset verdict repeated."""
-    counts, summary, base, cur = _tests(spark, tables_dir, as_of, days)
+    return drift_report(spark, tables_dir, read_table(spark, tables_dir, "prediction_log"), as_of, days)
+
+
+def drift_report(spark: SparkSession, tables_dir: str, log: DataFrame, as_of: dt.datetime | None = None,
+                 days: int = 30) -> DataFrame:
+    """Drift of the logged inputs in ``log`` against the training data, with the dataset verdict repeated."""
+    counts, summary, base, cur = _tests(spark, tables_dir, as_of, days, log)
     per_col = dr.column_drift(counts, summary)
     verdict = dr.summarize(per_col, base.select(F.count(F.lit(1))).scalar(),
                            cur.select(F.count(F.lit(1))).scalar())

@@ -19,17 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnflow.operators import models as mdl
-from churnflow.operators.requests import (MODEL_INPUT_LEVELS, MODEL_INPUT_RANGES, canonical_columns,
-                                          model_input_validation, validate_request_rows, with_resolved_fields)
+from churnflow.operators.requests import (MODEL_INPUT_LEVELS, MODEL_INPUT_RANGES, canonical_columns, model_input_validation,
+                                          validate_request_rows)
 from churnflow.plans.runs import best_per_family, decide_promotion, gate
-from churnflow.plans.store import lookup_features, materialize_features
 from churnflow.plans.training_data import canonical_training, stratified
 from churnflow.schemas import FEATURES, LABEL, MODEL_FAMILIES
 from churnflow.session import run_folder, shared_root
 from churnflow.sources import layers as lake
-from churnflow.sources.io import log_predictions
-from churnflow.sources.tables import read_table, read_table_stream, table_path
-from churnflow.streaming import scoring as live
+from churnflow.sources.tables import read_table, table_path
 
 CACHE_VERSION = "5"
 RUN_SCHEMA = T.StructType([
@@ -336,98 +333,6 @@ def champion_model(spark: SparkSession, tables_dir: str, model_type: str | None
     return fitted_model(spark, tables_dir, model_type or champion_family(spark, tables_dir))[0]
 
 
-def score_with_model(spark: SparkSession, tables_dir: str, model_type: str | None = None) -> DataFrame:
-    """Class, probability and confidence for each valid production-log row (null otherwise)."""
-    log = read_table(spark, tables_dir, "prediction_log")
-    model = champion_model(spark, tables_dir, model_type)
-    ok = log_row_error(log) == ""
-    scored = mdl.score(model, log.where(ok), ["log_id"])
-    return log.select("log_id").join(scored, "log_id", "left")
-
-
-def log_row_error(log: DataFrame):
-    """The model-input rules applied to typed columns (numbers are numbers); first error wins."""
-    err = None
-    for c, lo, hi in MODEL_INPUT_RANGES:
-        v = F.col(c)
-        cond = v.isNotNull() & (F.isnan(v) | (v < lo) | (v > hi))
-        msg = F.lit(f"{c} must be between {lo} and {hi}")
-        err = F.when(cond, msg) if err is None else err.when(cond, msg)
-    for c, levels, message in MODEL_INPUT_LEVELS:
-        err = err.when(~F.coalesce(F.col(c).isin(*levels), F.lit(False)), F.lit(message))
-    return err.otherwise(F.lit(""))
-
-
-def score_batch_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Score '/predict' and '/predict/batch' rows; a batch with any invalid row is rejected whole."""
-    reqs = requests.where(F.col("endpoint").isin("/predict", "/predict/batch"))
-    verdict = validate_request_rows(reqs)
-    resolved = with_resolved_fields(reqs).select("request_id", *FEATURES)
-    rows = verdict.join(resolved, "request_id")
-    ok = rows.where(F.col("batch_valid"))
-    scored = mdl.score(model, ok, ["request_id"])
-    rejected = rows.where(~F.col("batch_valid")).select(
-        "request_id", "batch_id", F.lit("rejected").alias("status"), F.array_join("violations", ", ").alias("error"),
-        F.lit(None).cast("double").alias("churn_probability"), F.lit(None).cast("int").alias("prediction"),
-        F.lit(None).cast("double").alias("confidence"))
-    accepted = ok.select("request_id", "batch_id").join(scored, "request_id").select(
-        "request_id", "batch_id", F.lit("scored").alias("status"), F.lit("").alias("error"),
-        "churn_probability", "prediction", "confidence")
-    return accepted.unionByName(rejected)
-
-
-def score_request_batch(spark: SparkSession, tables_dir: str, model_type: str | None = None) -> DataFrame:
-    """Score single and batch requests with the champion model."""
-    model = champion_model(spark, tables_dir, model_type)
-    return score_batch_requests(model, read_table(spark, tables_dir, "score_requests"))
-
-
-def score_id_requests(model: PipelineModel, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Score '/predict/customer' rows from the online snapshot; failures are not scored."""
-    reqs = requests.where(F.col("endpoint") == "/predict/customer")
-    looked = lookup_features(reqs, snapshot)
-    staged = looked.withColumn("__err", log_row_error(looked)).withColumn(
-        "status", F.when(F.col("status") != "found", F.col("status"))
-        .when(F.col("__err") != "", F.lit("rejected")).otherwise(F.lit("scored")))
-    scored = mdl.score(model, staged.where(F.col("status") == "scored"), ["request_id"])
-    return staged.join(scored, "request_id", "left").select(
-        "request_id", "lookup_id", "status",
-        F.when(F.col("status") == "rejected", F.col("__err")).otherwise(F.lit("")).alias("error"),
-        "churn_probability", "prediction", "confidence")
-
-
-def score_by_customer_id(spark: SparkSession, tables_dir: str, end_time: dt.datetime | None = None,
-                         model_type: str | None = None) -> DataFrame:
-    """Score by-id requests from online features with the champion model."""
-    model = champion_model(spark, tables_dir, model_type)
-    return score_id_requests(model, read_table(spark, tables_dir, "score_requests"),
-                             materialize_features(spark, tables_dir, end_time))
-
-
-def score_any_requests(model: PipelineModel, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Batch and by-id scoring results in one layout (lookup_id null for non-id rows)."""
-    batch = score_batch_requests(model, requests).select(
-        "request_id", "batch_id", F.lit(None).cast("string").alias("lookup_id"), "status", "error",
-        "churn_probability", "prediction", "confidence")
-    by_id = score_id_requests(model, requests, snapshot).join(
-        requests.select("request_id", "batch_id"), "request_id").select(
-        "request_id", "batch_id", "lookup_id", "status", "error", "churn_probability", "prediction", "confidence")
-    return batch.unionByName(by_id)
-
-
-def prediction_log_rows(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """Scored rows as prediction-log records: canonical inputs, prediction and a timestamp."""
-    inputs = with_resolved_fields(requests).select("request_id", "received_at", *FEATURES)
-    scored = results.where(F.col("status") == "scored")
-    return scored.join(inputs, "request_id").select(
-        "request_id", "lookup_id", *[F.col(c).cast("double").alias(c) if c not in
-                                     ("gender", "subscription_type", "contract_length") else F.col(c)
-                                     for c in FEATURES],
-        F.col("prediction").cast("bigint").alias("prediction"), F.lit(None).cast("bigint").alias("churned"),
-        F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp"),
-        F.to_date("received_at").alias("log_date"))
-
-
 def canonical_request_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payload's keys resolved to the ten canonical model-input names."""
     return canonical_columns(read_table(spark, tables_dir, "score_requests"))
@@ -496,18 +401,6 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, root: str | None =
                                         "promoted boolean")
 
 
-
-def score_request_stream(spark: SparkSession, tables_dir: str, end_time: dt.datetime | None = None,
-                         model_type: str | None = None, root: str | None = None) -> DataFrame:
-    """Score the request table read as a stream; same results as batch and by-id scoring."""
-    root = root or run_folder(spark, "score_stream")
-    model = champion_model(spark, tables_dir, model_type)
-    snapshot = materialize_features(spark, tables_dir, end_time)
-    live.run(spark, read_table_stream(spark, tables_dir, "score_requests"), model, snapshot, root,
-             score_any_requests, prediction_log_rows)
-    return live.results(spark, root)
-
-
 # ---------------------------------------------------------------- reference SQL for request checks (DuckDB)
 
 _REQ_PAIRS = [("Age", "age"), ("Tenure", "tenure_months"), ("Usage_Frequency", "usage_frequency"),
@@ -597,34 +490,3 @@ VALIDATE_REQUESTS_SQL = (
     "b AS (SELECT batch_id, bool_and(len(violations) = 0) AND count(*) BETWEEN 1 AND 1000 AS batch_valid "
     "FROM c GROUP BY batch_id) "
     "SELECT request_id, c.batch_id, len(violations) = 0 AS valid, violations, batch_valid FROM c JOIN b USING (batch_id)")
-
-
-def scoring_counters(results: DataFrame, requests: DataFrame) -> DataFrame:
-    """Predictions by endpoint and result, and by-id lookups by outcome, as one small table."""
-    joined = results.join(requests.select("request_id", "endpoint"), "request_id")
-    preds = joined.where(F.col("status") == "scored").groupBy("endpoint").agg(
-        F.count_if(F.col("prediction") == 1).alias("churn"), F.count_if(F.col("prediction") == 0).alias("no_churn"))
-    preds = preds.select(F.lit("predictions").alias("counter"), "endpoint", F.explode(F.array(
-        F.struct(F.lit("churn").alias("label"), F.col("churn").alias("count")),
-        F.struct(F.lit("no_churn").alias("label"), F.col("no_churn").alias("count")))).alias("c")).select(
-        "counter", "endpoint", "c.label", "c.count")
-    lookups = joined.where(F.col("endpoint") == "/predict/customer").groupBy("status").agg(
-        F.count(F.lit(1)).alias("count")).select(
-        F.lit("lookups").alias("counter"), F.lit("/predict/customer").alias("endpoint"),
-        F.when(F.col("status").isin("scored", "rejected"), F.lit("success")).otherwise(F.col("status")).alias("label"),
-        "count").groupBy("counter", "endpoint", "label").agg(F.sum("count").alias("count"))
-    return preds.unionByName(lookups)
-
-
-def run_scoring_job(spark: SparkSession, tables_dir: str, log_path: str, end_time: dt.datetime | None = None,
-                    model_type: str | None = None) -> tuple[DataFrame, int]:
-    """Score every request once with one loaded model, append scored rows to the log.
-
-    Returns the counters and the log's row count after the append.
-    """
-    model = champion_model(spark, tables_dir, model_type)
-    requests = read_table(spark, tables_dir, "score_requests")
-    results = score_any_requests(model, requests, materialize_features(spark, tables_dir, end_time)).persist()
-    total = log_predictions(prediction_log_rows(requests, results), log_path)
-    counters = scoring_counters(results, requests)
-    return counters, total
