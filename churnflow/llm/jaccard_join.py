@@ -1,10 +1,8 @@
 """Similarity join of documents by the Jaccard similarity of their word shingles.
 
 Sets that could be similar at all are first found by shared parts: the
-shingles are dealt by hash into one part more than two similar sets can
-differ by, so similar sets agree in at least one whole part. Where that part
-may be an empty one, they are dealt a second time, so that a similar pair is
-missed only if both deals fail. A token-group
+shingles are dealt by hash into more parts than two similar sets can
+differ by, so similar sets agree in at least one whole part. A token-group
 matrix then decides inside each family of such sets: similar sets form small
 groups with a stored token union, the overlap of a set with a union bounds
 its overlap with every member, and only groups that qualify are opened.
@@ -33,7 +31,7 @@ BLOCK_SHINGLES = 2_000_000
 GROUP_SETS = 32
 COLUMNS = 4096
 PARTS_AT_ONCE = 1 << 20
-FEW_PARTS = 16
+SPARE_PARTS = 12  # one spare part for so many that are needed
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,29 +89,27 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     the same or in neighbouring classes. If sets of up to ``most`` shingles
     are similar, they differ in at most ``most * 2 * (1 - s) / (1 + s)``.
 
-    Empty parts would join sets that have nothing in common, so they count only
-    among few parts. Among more, similar sets may agree in empty parts alone, if
-    their differences fall on every other part: a chance of about one in a million
-    for a pair right at the bound, and far less for larger sets. Both sets then
-    have an empty part, so sets with one are dealt again by an independent hash.
+    There are ``spare`` + 1 more parts than that, so similar sets agree in as
+    many. Empty parts would join sets that have nothing in common. Few sets have
+    more than ``spare`` of them, and only those have keys for their empty parts:
+    if two similar sets agree in empty parts alone, both are such sets.
     """
     share = percent / 100
     own = int(np.floor(np.log(len(shingles)) / -np.log(share) + 1e-9)) if share < 1 else len(shingles)
     keys = []
     for level in (own, own + 1):
         most = int(np.floor(share ** -(level + 1) + 1e-6)) if share < 1 else len(shingles)
-        parts = int(2 * most * (100 - percent) / (100 + percent) + 1e-9) + 1
-        for deal in (0, 1):
-            dealt = _mix(_mix(shingles) ^ MIX) if deal else shingles
-            part = ((dealt >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(shingles[order] ^ np.uint64(77)), dtype=np.uint64)])
-            ends = starts_of(np.bincount(part, minlength=parts))
-            name = np.arange(parts, dtype=np.uint64) + np.uint64(level << 32 | deal << 62)
-            used = (ends[1:] > ends[:-1]) | (parts <= FEW_PARTS)
-            keys.append(_mix(_mix(name) ^ (sums[ends[1:]] - sums[ends[:-1]]))[used])
-            if used.all():
-                break
+        differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-9)
+        spare = differ // SPARE_PARTS + 3
+        parts = differ + 1 + spare
+        part = ((shingles >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(shingles[order] ^ np.uint64(77)), dtype=np.uint64)])
+        ends = starts_of(np.bincount(part, minlength=parts))
+        filled = ends[1:] > ends[:-1]
+        names = _mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 32))
+        found = _mix(names ^ (sums[ends[1:]] - sums[ends[:-1]]))
+        keys.append(found if parts - filled.sum() > spare else found[filled])
     return np.concatenate(keys).view(np.int64)
 
 
