@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnflow.llm.arrays import gather, starts_of, string_bytes, text_slices
+from churnflow.llm.id_filter import split_by_ids
 from churnflow.session import run_folder
 
 PACKED = "deal int, docs binary, signs binary"
@@ -274,8 +275,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     signs = rows.mapInArrow(lambda b: _signs(b, length, deals), PACKED)
     signs.groupBy("deal").applyInArrow(_shared_signs, SHARED).write.parquet(f"{folder}/signs")
     shared = spark.read.schema(SHARED).parquet(f"{folder}/signs")
-    # Both lists grow with the texts, so they are never broadcast.
-    suspect = rows.join(shared.groupBy("doc_id").agg(F.collect_list("sign").alias("signs")).hint("merge"), "doc_id")
+    # Both lists grow with the texts, so they are never broadcast. Only texts that may be in them are shuffled.
+    signed, _ = split_by_ids(rows, shared, "doc_id")
+    suspect = signed.join(shared.groupBy("doc_id").agg(F.collect_list("sign").alias("signs")).hint("merge"), "doc_id")
     fragments = suspect.mapInArrow(lambda b: _fragments(b, length, deals), FRAGMENTS)
     fragments.groupBy("deal").applyInArrow(lambda t: _removals(t, length), REMOVALS).write.parquet(f"{folder}/removals")
     removals = spark.read.schema(REMOVALS).parquet(f"{folder}/removals")
@@ -285,4 +287,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: Column | None = N
     if carried is not None:
         rows = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried")).where("doc_id is not null")
         result = result.add(rows.schema["carried"])
-    return rows.join(ranges.hint("merge"), "doc_id", "left").mapInArrow(_cut, result)
+    hit, whole = split_by_ids(rows, removals, "doc_id")
+    none = F.lit(None).cast("array<bigint>")
+    return hit.join(ranges.hint("merge"), "doc_id", "left").unionByName(
+        whole.withColumns({"begins": none, "ends": none})).mapInArrow(_cut, result)
