@@ -3,9 +3,7 @@
 Each profile reads its input once: one aggregate expression per column (or
 per column pair) inside a single ``agg``, so Spark combines map-side and
 shuffles one partial row per task. The one-row result is then reshaped into
-one row per column. Exact quantiles use ``percentile``, whose buffer is a
-map of distinct values to counts, so its memory grows with the number of
-distinct values rather than with rows.
+one row per column. Exact quantiles come from counts per distinct value.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnflow.operators.quantiles import exact_quantiles
+
 
 def _is_float(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.FloatType, T.DoubleType))
@@ -43,6 +43,12 @@ def _rows_from_struct(one_row: DataFrame, names: Sequence[str], field_alias: str
     return one_row.select(stacked.alias("__r")).select(f"__r.{field_alias}", "__r.__v.*")
 
 
+def stacked_values(df: DataFrame, cols: Sequence[str], name: str = "column_name", keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each row and column: the column's ``name`` and its present ``value``."""
+    return df.select(*keep, F.explode(F.array(*[
+        F.struct(F.lit(c).alias(name), present_values(df, c).alias("value")) for c in cols])).alias("__p")).select(*keep, "__p.*")
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Type, missing count (null, or NaN in float columns) and present count per column."""
     total = F.count(F.lit(1))
@@ -58,12 +64,12 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for c in cols:
         x = present_values(df, c)
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs.append(F.struct(
-            F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"),
-            F.max(x).alias("max")).alias(c))
-    return _rows_from_struct(df.agg(*aggs), cols, "column_name")
+        aggs.append(F.struct(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                             F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
+    quartiles = exact_quantiles(stacked_values(df, cols), ["column_name"], [0.25, 0.5, 0.75])
+    return _rows_from_struct(df.agg(*aggs), cols, "column_name").join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", F.get("q", F.lit(0)).alias("q25"), F.get("q", F.lit(1)).alias("q50"),
+        F.get("q", F.lit(2)).alias("q75"), "max")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], keep_null: bool = True) -> DataFrame:
@@ -98,12 +104,10 @@ def categorical_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def quantile_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """One row per column: n, q1, q3, iqr and the ``k``-IQR fences."""
-    aggs = []
-    for c in cols:
-        x = present_values(df, c)
-        q = F.percentile(x, [0.25, 0.75])
-        aggs.append(F.struct(F.count(x).alias("n"), q[0].alias("q1"), q[1].alias("q3")).alias(c))
-    rows = _rows_from_struct(df.agg(*aggs), cols, "column_name")
+    values = stacked_values(df, cols)
+    counts = values.groupBy("column_name").agg(F.count("value").alias("n"))
+    rows = counts.join(exact_quantiles(values, ["column_name"], [0.25, 0.75]), "column_name", "left").select(
+        "column_name", "n", F.get("q", F.lit(0)).alias("q1"), F.get("q", F.lit(1)).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return rows.select("column_name", "n", "q1", "q3", iqr.alias("iqr"),
                        (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
@@ -154,13 +158,11 @@ def label_crosstab(df: DataFrame, dims: Sequence[str], label: str) -> DataFrame:
 
 def box_stats(df: DataFrame, measures: Sequence[str], group: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whisker ends and outlier count per measure and group value."""
-    stacked = df.select(F.col(group).alias("__g"), F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), present_values(df, m).alias("value"))
-        for m in measures])).alias("__p")).select("__g", "__p.*")
+    stacked = stacked_values(df.withColumn("__g", F.col(group)), measures, "measure", ["__g"])
     stacked = stacked.where(F.col("value").isNotNull() & F.col("__g").isNotNull())
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    stats = stacked.groupBy("measure", "__g").agg(
-        F.count(F.lit(1)).alias("n"), q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
+    stats = stacked.groupBy("measure", "__g").agg(F.count(F.lit(1)).alias("n")).join(
+        exact_quantiles(stacked, ["measure", "__g"], [0.25, 0.5, 0.75]), ["measure", "__g"]).select(
+            "measure", "__g", "n", *[F.col("q")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))])
     iqr = F.col("q3") - F.col("q1")
     stats = stats.select("*", (F.col("q1") - k * iqr).alias("__lo"), (F.col("q3") + k * iqr).alias("__hi"))
     # One small row per (measure, group); adaptive execution broadcasts it at run time.

@@ -26,12 +26,14 @@ def _bucket_bounds(df: DataFrame, order_col: str, partition_cols: Sequence[str],
 
 
 def with_buckets(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (),
-                 n_buckets: int = 64) -> DataFrame:
+                 n_buckets: int | None = None) -> DataFrame:
     """Add a range bucket id that is monotone in ``order_col`` within each partition.
 
     The bucket bounds are one small row per partition value and are joined
     back; bucket = number of bounds strictly below the value.
     """
+    # A cluster's shuffle partitions are set for its data, so the buckets grow with it.
+    n_buckets = n_buckets or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bounds = _bucket_bounds(df, order_col, partition_cols, n_buckets)
     if partition_cols:
         joined = df.join(bounds, list(partition_cols), "left")
@@ -43,7 +45,7 @@ def with_buckets(df: DataFrame, order_col: str, partition_cols: Sequence[str] =
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
-                   partition_cols: Sequence[str] = (), n_buckets: int = 64,
+                   partition_cols: Sequence[str] = (), n_buckets: int | None = None,
                    suffix: str = "_cum") -> DataFrame:
     """Add inclusive running sums of ``sum_cols`` in ``order_cols`` order per partition.
 
@@ -80,7 +82,7 @@ def seeded_hash_sql(seed: int, key: str) -> str:
 
 
 def seeded_rank(df: DataFrame, seed: int, key: str, partition_cols: Sequence[str] = (),
-                n_buckets: int = 64, rank_col: str = "__rank") -> DataFrame:
+                n_buckets: int | None = None, rank_col: str = "__rank") -> DataFrame:
     """1-based rank of each row by its seeded hash (ties by key), per partition.
 
     Uniform hashes spread rows evenly over range buckets, so no bucket is hot.
@@ -91,7 +93,7 @@ def seeded_rank(df: DataFrame, seed: int, key: str, partition_cols: Sequence[str
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-              n_buckets: int = 64) -> DataFrame:
+              n_buckets: int | None = None) -> DataFrame:
     """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null for the first).
 
     Bucket maxima give the prefix over earlier buckets (a small window over

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnflow.operators.quantiles import exact_quantiles
 from churnflow.operators.dedup import pick_per_key
 from churnflow.session import run_folder
 from churnflow.sources.tables import read_table, read_table_stream
@@ -170,12 +171,12 @@ def job_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("run_state") == "success").alias("success_runs"),
         F.count_if(F.col("run_state") == "failed").alias("failed_runs"),
-        F.count_if(F.col("run_state") == "running").alias("running_runs"),
-        F.percentile(duration, 0.95).alias("p95_run_duration_s"))
-    delays = tasks.where(F.col("start_date").isNotNull() & F.col("queued_at").isNotNull()).groupBy(
-        "deployment", "dag_id").agg(
-        F.percentile(_seconds("start_date", "queued_at"), 0.95).alias("p95_start_delay_s"))
-    return per_job.join(delays, ["deployment", "dag_id"], "left").select(
+        F.count_if(F.col("run_state") == "running").alias("running_runs"))
+    for rows, seconds, name in ((runs, duration, "p95_run_duration_s"),
+                                (tasks, _seconds("start_date", "queued_at"), "p95_start_delay_s")):
+        slow = exact_quantiles(rows.withColumn("value", seconds), ["deployment", "dag_id"], [0.95])
+        per_job = per_job.join(slow.select("deployment", "dag_id", F.col("q")[0].alias(name)), ["deployment", "dag_id"], "left")
+    return per_job.select(
         "deployment", "dag_id", "runs", "success_runs", "failed_runs", "running_runs",
         "p95_run_duration_s", "p95_start_delay_s")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnflow.functions import features as fx
+from churnflow.operators.quantiles import exact_quantiles
 from churnflow.operators.dedup import first_per_key
 from churnflow.operators.profile import value_counts
 from churnflow.operators.ranks import seeded_hash_sql, seeded_rank
@@ -38,10 +39,10 @@ def canonical_training(raw: DataFrame) -> DataFrame:
 def quartile_bands(df: DataFrame, col: str, labels: list[str]) -> DataFrame:
     """``pd.qcut`` into quartiles: interpolated edges, right-closed, minimum included.
 
-    The five edges are one exact-percentile row attached to every line;
+    The five edges are one row of exact quantiles attached to every line;
     repeated edges raise an error at run time, as ``qcut`` does.
     """
-    edges = df.agg(F.percentile(F.col(col), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("__q"))
+    edges = exact_quantiles(df, [], [0.0, 0.25, 0.5, 0.75, 1.0], col).withColumnRenamed("q", "__q")
     x = F.col(col)
     e = [F.col("__q")[i] for i in range(5)]
     distinct_edges = F.size(F.array_distinct(F.col("__q"))) == 5

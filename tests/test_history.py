@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnflow.operators.asof import asof_join
+from churnflow.operators.quantiles import exact_quantiles
 from churnflow.plans import history, registry
 from churnflow.sources.commits import CommitLog
 from tests.oracle import assert_matches
@@ -79,3 +80,16 @@ def test_promotions_equal_a_plain_replay_wherever_they_stop(spark, odd_dir, scra
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert registry.champion(spark, f"{scratch}/registry") == champion
     assert CommitLog(spark, f"{scratch}/registry").size() > 2
+
+
+@pytest.mark.parametrize("partitions", ["3", "200"])
+def test_exact_quantiles_equal_the_builtin_with_any_number_of_buckets(spark, odd_dir, partitions):
+    rows = spark.read.parquet(f"{odd_dir}/bronze_events.parquet").where("contract_length is not null and not isnan(total_spend)")
+    places, before = [0.0, 0.1, 0.5, 0.95, 1.0], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {r.contract_length: r.q for r in exact_quantiles(rows, ["contract_length"], places, "total_spend").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = rows.groupBy("contract_length").agg(F.percentile("total_spend", places).alias("q")).collect()
+    assert found == {r.contract_length: r.q for r in expected}
