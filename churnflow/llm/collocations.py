@@ -1,11 +1,11 @@
 """Frequent phrases of two to five words, scored by how much more often they occur than chance would have it.
 
-Texts are read twice. The first reading counts words and word pairs in
-Misra-Gries summaries, one for each hash partition: bounded sets of counters
-that can be merged, and that lose no key which occurs more often than the
-counted mass divided by their capacity. A phrase can only be frequent if all
-its words and word pairs are, so the second reading counts exactly the
-phrases made of survivors.
+Frequent phrases are found in Misra-Gries summaries, one for each hash
+partition: bounded sets of counters that can be merged, and that lose no key
+which occurs more often than the counted mass divided by their capacity. A
+phrase can only be frequent if all its word pairs are, so the first reading
+counts pairs, the second longer phrases made of surviving pairs, and the third
+counts the survivors exactly. A last one counts the single words they are compared with.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,12 @@ class Words:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.dictionary), np.uint64, len(self.dictionary))
         seeds = np.fromiter(map(xxhash.xxh3_64_intdigest, self.langs), np.uint64, len(self.langs))
         self.keys = _mix(hashes[self.codes] ^ seeds[self.lang])
-        self.pair_keys = _mix(self.keys[:-1] + _mix(self.keys[1:]))
+
+    def grow(self, at: np.ndarray, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases of ``size`` words at ``at`` with one more word each, where their piece has one: which, where, and their keys."""
+        more = np.flatnonzero(at + size < len(self.codes))
+        more = more[self.joined[at[more] + size - 1]]
+        return more, at[more], _mix(keys[more] + _mix(self.keys[at[more] + size]))
 
 
 def parts_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -69,12 +75,43 @@ def filter_place(part: np.ndarray | int, keys: np.ndarray, bits: int) -> np.ndar
     return (_mix(keys.astype(np.uint64) + np.uint64(1) + (np.asarray(part).astype(np.uint64) << np.uint64(32))) % np.uint64(bits)).astype(np.int64)
 
 
-def _count_slices(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+class Survivors:
+    """A bitmap of fixed size of the keys that may be frequent. More of them only make it let through more of the others."""
+
+    def __init__(self, parts: int, bitmap: np.ndarray):
+        self.parts, self.bitmap = parts, bitmap
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        place = filter_place(parts_of(keys, self.parts), keys & np.uint64(0xFFFFFFFF), len(self.bitmap) << 3)
+        return self.bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
+def pair_links(words: Words, survivors: Survivors) -> tuple[np.ndarray, np.ndarray]:
+    """Where surviving word pairs start, and their keys."""
+    _, at, keys = words.grow(np.arange(len(words.codes)), words.keys, 1)
+    good = survivors.passes(keys)
+    return at[good], keys[good]
+
+
+def _keys_to_count(words: Words, survivors: Survivors | None, longest: int) -> np.ndarray:
+    """Keys of all pairs, or, with the surviving pairs known, of all longer phrases made of them."""
+    if survivors is None:
+        return words.grow(np.arange(len(words.codes)), words.keys, 1)[2]
+    at, keys = pair_links(words, survivors)
+    linked, found = np.zeros(len(words.codes) + 1, bool), [np.zeros(0, np.uint64)]
+    linked[at] = True
+    for size in range(2, longest):
+        good = linked[at + size - 1]
+        _, at, keys = words.grow(at[good], keys[good], size)
+        found.append(keys)
+    return np.concatenate(found)
+
+
+def _count_slices(batches: Iterator[pa.RecordBatch], parts: int, survivors: Broadcast | None, longest: int) -> Iterator[pa.RecordBatch]:
     """For each slice and partition one summary, still exact: 32-bit keys in order, and how often each occurs."""
     for batch in batches:
         for rows, texts in text_slices(batch, limit=SLICE):
-            words = Words(texts, rows.column("lang").to_pylist())
-            keys = np.concatenate([words.keys, words.pair_keys[words.joined]])
+            keys = _keys_to_count(Words(texts, rows.column("lang").to_pylist()), survivors and survivors.value, longest)
             # Sorted by partition first, then by key.
             keys, counts = np.unique(parts_of(keys, parts).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF),
                                      return_counts=True)
@@ -141,70 +178,83 @@ def _fill_chunk(group: pa.Table) -> pa.Table:
     return pa.table({"chunk": group["chunk"][:1], "bits": pa.array([np.packbits(chunk, bitorder="little").tobytes()], pa.binary())})
 
 
-def survivor_filter(texts: DataFrame, least: int, bits: int) -> tuple[np.ndarray, int]:
-    """A bitmap of the words and word pairs that may occur ``least`` times or more in one language, and its partitions.
-
-    Its size is fixed; more survivors only make it let through more of the others.
-    """
-    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PART + 1
-    summaries = texts.mapInArrow(lambda b: _count_slices(b, parts), SUMMARIES)
-    found = summaries.groupBy("part").applyInArrow(survivors_of_part(least, bits), "place long")
-    # Only the bitmap itself reaches the driver, in chunks.
-    chunks = found.withColumn("chunk", F.expr(f"place div {CHUNK_BITS}")).groupBy("chunk").applyInArrow(
+def gather_bitmap(places: DataFrame, bits: int) -> np.ndarray:
+    """The bitmap with the bits at ``places`` set. Only the bitmap itself reaches the driver, in chunks."""
+    chunks = places.withColumn("chunk", F.expr(f"place div {CHUNK_BITS}")).groupBy("chunk").applyInArrow(
         _fill_chunk, "chunk long, bits binary").collect()
     bitmap = np.zeros((bits // CHUNK_BITS, CHUNK_BITS >> 3), np.uint8)
     for row in chunks:
         bitmap[row.chunk] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel(), parts
-
+    return bitmap.ravel()
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, parts: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts per slice of all words (as an empty phrase), and of the words and phrases that pass the filter."""
-    def passes(keys: np.ndarray) -> np.ndarray:
-        place = filter_place(parts_of(keys, parts), keys & np.uint64(0xFFFFFFFF), len(bitmap) << 3)
-        return bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
+def _count_phrases(batches: Iterator[pa.RecordBatch], survivors: Broadcast, sizes: range) -> Iterator[pa.RecordBatch]:
+    """Counts per slice of all words (as an empty phrase), and of the surviving phrases whose number of words is in ``sizes``."""
     for batch in batches:
         for rows, texts in text_slices(batch, limit=SLICE):
             words = Words(texts, rows.column("lang").to_pylist())
-            totals = np.bincount(words.lang, minlength=len(words.langs))
-            langs, phrases, counts = [np.arange(len(totals))], [""] * len(totals), [totals]
-            at = np.flatnonzero(passes(words.keys))
-            linked = np.zeros(len(words.codes), bool)
-            linked[:-1] = words.joined
-            linked[np.flatnonzero(linked)] = passes(words.pair_keys[words.joined])
-            name, size = words.lang[at] * len(words.dictionary) + words.codes[at], 1
-            while len(at):
-                unique, first, name, n = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
-                langs.append(words.lang[at[first]])
-                counts.append(n)
-                phrases += [b" ".join([words.dictionary[w] for w in run]).decode()
-                            for run in words.codes[at[first][:, None] + np.arange(size)].tolist()]
-                if size == longest:
+            langs, phrases, counts = [], [], []
+            at, keys, size = np.arange(len(words.codes)), words.keys, 1
+            name = words.lang * len(words.dictionary) + words.codes
+            while True:
+                if size in sizes:
+                    good = survivors.value.passes(keys)
+                    at, keys, name = at[good], keys[good], name[good]
+                if not len(at):
+                    break
+                _, first, name, n = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+                if size in sizes:
+                    langs.append(words.lang[at[first]])
+                    counts.append(n)
+                    phrases += [b" ".join([words.dictionary[w] for w in run]).decode()
+                                for run in words.codes[at[first][:, None] + np.arange(size)].tolist()]
+                if size == sizes[-1]:
                     break
-                # A phrase grows by a word if the pair at its end passed; its name is that of the shorter one and the word.
-                grown = linked[at + size - 1]
-                at, name = at[grown], name[grown]
-                name, size = name * len(words.dictionary) + words.codes[at + size], size + 1
-            lang = np.concatenate(langs)
+                # A phrase's exact name is that of the shorter one together with the new word.
+                more, at, keys = words.grow(at, keys, size)
+                name, size = name[more] * len(words.dictionary) + words.codes[at + size], size + 1
+            if 1 not in sizes:
+                totals = np.bincount(words.lang, minlength=len(words.langs))
+                langs, phrases, counts = [*langs, np.arange(len(totals))], phrases + [""] * len(totals), [*counts, totals]
+            lang = np.concatenate([np.zeros(0, np.int64), *langs])
             yield pa.RecordBatch.from_pydict({"lang": pa.array([words.langs[i] for i in lang.tolist()], pa.string()),
-                                              "phrase": pa.array(phrases, pa.string()), "n": np.concatenate(counts)})
+                                              "phrase": pa.array(phrases, pa.string()), "n": np.concatenate([lang[:0], *counts])})
+
+
+def _word_places(batches: Iterator[pa.RecordBatch], parts: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Filter bits of the first and last words of phrases."""
+    for batch in batches:
+        edges = [w for phrase in batch.column("phrase").to_pylist() for w in (phrase.partition(" ")[0], phrase.rpartition(" ")[2])]
+        keys = Words(pa.array(edges, pa.large_string()), [lang for lang in batch.column("lang").to_pylist() for _ in range(2)]).keys
+        yield pa.RecordBatch.from_pydict({"place": np.unique(filter_place(parts_of(keys, parts), keys & np.uint64(0xFFFFFFFF), bits))})
 
 
 def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Exact counts, per language, of all phrases of up to ``longest`` words that occur ``least`` times or more.
+    """Exact counts, per language, of all phrases of 2 to ``longest`` words that occur ``least`` times or more.
 
-    Returns lang, phrase (its words joined by spaces) and n; the empty phrase
-    has the number of all words. Words and pieces are cut as :func:`mine_collocations` says.
+    Returns lang, phrase (its words joined by spaces) and n, also for the
+    single words that start or end such a phrase; the empty phrase has the
+    number of all words. Words and pieces are cut as :func:`mine_collocations` says.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    bitmap, parts = survivor_filter(texts, least, filter_bits)
-    shared = spark.sparkContext.broadcast(bitmap)
-    counted = texts.mapInArrow(lambda b: _count_phrases(b, shared.value, parts, longest), PHRASES)
     folder = run_folder(spark, "phrases")
-    counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.expr(f"n >= {least} or phrase = ''")).write.parquet(folder)
-    return spark.read.schema(PHRASES).parquet(folder)
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PART + 1
+    share = lambda bitmap: spark.sparkContext.broadcast(Survivors(parts, bitmap))
+
+    def survivors_among(known: Broadcast | None) -> np.ndarray:
+        summaries = texts.mapInArrow(lambda b: _count_slices(b, parts, known, longest), SUMMARIES)
+        return gather_bitmap(summaries.groupBy("part").applyInArrow(survivors_of_part(least, filter_bits), "place long"), filter_bits)
+
+    def count(known: Broadcast, sizes: range, name: str) -> DataFrame:
+        counted = texts.mapInArrow(lambda b: _count_phrases(b, known, sizes), PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        counted.where(F.expr(f"n >= {least} or phrase = ''")).write.parquet(f"{folder}/{name}")
+        return spark.read.schema(PHRASES).parquet(f"{folder}/{name}")
+
+    pairs = survivors_among(None)
+    phrases = count(share(pairs | survivors_among(share(pairs))), range(2, longest + 1), "phrases")
+    edges = phrases.where("phrase != ''").mapInArrow(lambda b: _word_places(b, parts, filter_bits), "place long")
+    return phrases.union(count(share(gather_bitmap(edges, filter_bits)), range(1, 2), "words"))
 
 
 def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
