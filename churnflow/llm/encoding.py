@@ -23,7 +23,8 @@ WHITE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029
 CUT = re.compile(r"(?<=\S)(?= )")
 # A word of Latin letters and any ASCII punctuation after it: always two separate token runs.
 WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-MAX_PARTS = 2_000_000
+MAX_BYTES = 128 << 20
+ENCODED_AT_ONCE = 2 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -70,17 +71,18 @@ class IdRuns:
 class TextEncoder:
     """Encodes texts to the ids that the tokenizers library gives.
 
-    ``max_parts`` bounds the memory of encoded parts; a full memory is
-    dropped and filled anew, which changes the speed and not the ids.
+    ``max_bytes`` bounds the memory of encoded parts, as estimated from their
+    lengths; a full memory is dropped and filled anew, which changes the speed and
+    not the ids. Beyond it, memory only holds the parts of one call.
     """
 
-    def __init__(self, path: str, max_parts: int = MAX_PARTS):
+    def __init__(self, path: str, max_bytes: int = MAX_BYTES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.max_parts = max_parts
+        self.max_bytes = max_bytes
         self.characters = byte_characters()
         self.lower = self.tokenizer.normalizer is not None
         self._forget()
@@ -89,6 +91,7 @@ class TextEncoder:
         self.slot: dict[str, int] = {}
         self.marks: dict[str, list[int]] = {}
         self.kept = IdRuns()
+        self.held = 0
 
     def _word_ids(self, word: str) -> list[int]:
         """Ids of one word or one run of marks, by the tokenizer's merge rules alone."""
@@ -132,9 +135,13 @@ class TextEncoder:
         """The runs in ``kept`` that hold each part's ids, good until the next call."""
         unique = dict.fromkeys(parts)
         new = [p for p in unique if p not in self.slot]
-        if len(self.slot) + len(new) > self.max_parts and self.slot:
+        # A part takes some 150 bytes, and up to 12 for each character and its ids.
+        size = 150 * len(new) + 12 * sum(map(len, new))
+        if self.held + size > self.max_bytes and self.slot:
             self._forget()
             new = list(unique)
+            size = 150 * len(new) + 12 * sum(map(len, new))
+        self.held += size
         if new:
             self._learn(new)
         known = self.slot

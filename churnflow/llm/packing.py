@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.arrays import text_slices
-from churnflow.llm.encoding import encoder_for
+from churnflow.llm.encoding import ENCODED_AT_ONCE, encoder_for
 from churnflow.session import run_folder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -27,7 +27,7 @@ PIECES_PER_GROUP = 50_000
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = encoder_for(tokenizer)
     for batch in batches:
-        for rows, texts in text_slices(batch):
+        for rows, texts in text_slices(batch, limit=ENCODED_AT_ONCE):
             ids, starts = encoder.encode(texts)
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))

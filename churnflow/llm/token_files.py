@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.llm.arrays import text_slices
-from churnflow.llm.encoding import encoder_for
+from churnflow.llm.encoding import ENCODED_AT_ONCE, encoder_for
 
 MANIFEST = "shard int, path string, width int, n_docs long, n_ids long"
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -48,7 +48,7 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str
           system.open_output_stream(f"{local}.offsets") as offsets_out):
         offsets_out.write(np.zeros(1, "<i8").tobytes())
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, limit=ENCODED_AT_ONCE):
                 ids, starts = encoder.encode(texts)
                 ids = np.insert(ids, starts[1:], end_id)
                 ends = starts[1:] + np.arange(1, len(texts) + 1)

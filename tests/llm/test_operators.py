@@ -44,7 +44,7 @@ def docs(spark, texts):
 @needs_tokenizers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(texts, name):
-    encoder = TextEncoder(tokenizer_path(name), max_parts=50)
+    encoder = TextEncoder(tokenizer_path(name), max_bytes=10_000)
     for some in (texts, texts[::-1], texts[:1]):
         values = [t or "" for t in some]
         ids, starts = encoder.encode(pa.array(values, pa.large_string()))
@@ -52,6 +52,17 @@ def test_encoder_equals_the_tokenizer(texts, name):
         assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == expected
 
 
+@needs_tokenizers
+def test_long_texts_without_spaces_do_not_pile_up_in_memory():
+    encoder, chance = TextEncoder(tokenizer_path("byte_bpe_50k.json"), max_bytes=1 << 20), random.Random(8)
+    for _ in range(20):
+        texts = ["".join(chance.choices("日本語の文章を書く", k=2000)) for _ in range(30)]
+        ids, starts = encoder.encode(pa.array(texts, pa.large_string()))
+        assert encoder.held < 2 << 20 and encoder.kept.used < 1 << 18
+        for i in (0, 29):
+            assert ids[starts[i]:starts[i + 1]].tolist() == encoder.tokenizer.encode(texts[i], add_special_tokens=False).ids
+
+
 @needs_tokenizers
 def test_chunks_encode_exactly_and_decode_back(spark, docs, texts):
     path = tokenizer_path("byte_bpe_50k.json")
@@ -139,6 +150,17 @@ def test_pipeline_stages_with_a_repeated_row(spark):
     assert found == sorted([rows[0], *[(2, "y", left, len(left))] * 3, rows[4], rows[6]], key=repr)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_every_pair_at_the_bound_shares_a_part(percent):
+    chance = np.random.default_rng(4)
+    for shared in np.repeat([1, 3, 9, 12, 40, 100], 200).tolist():
+        other = shared * (100 - percent) // percent
+        cut = int(chance.integers(0, other + 1))
+        hashes = chance.integers(0, 1 << 63, shared + other).astype(np.uint64)
+        sets = [np.sort(np.delete(hashes, np.s_[a:b])) for a, b in ((shared, shared + cut), (shared + cut, shared + other))]
+        assert len(np.intersect1d(*(jaccard_join.part_keys(s, percent) for s in sets)))
+
+
 def test_similar_sets_share_a_part_when_one_deal_fails():
     # Made-up hashes: all shared shingles lie in parts that also hold a difference when first dealt.
     draw = np.random.default_rng(5)
