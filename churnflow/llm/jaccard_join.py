@@ -24,10 +24,10 @@ from churnflow.llm.host_rules import BLANKS
 from churnflow.session import run_folder
 
 SETS = "doc_id long, n_shingles long, set_key binary, parts array<long>"
-MEMBERS = "family long, left_block int, right_block int, set_id long, own_block int, shingles binary"
 # A block of a family holds about so many sets and shingles at most; every set is sent once for each block.
 BLOCK_SETS = 800
 BLOCK_SHINGLES = 2_000_000
+TILE_SLICE = 4 << 20
 GROUP_SETS = 32
 COLUMNS = 4096
 PARTS_AT_ONCE = 1 << 20
@@ -161,24 +161,6 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(owner)], ["part", "id"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Full sets of the chosen documents, one row for each pair of blocks that theirs takes part in."""
-    for batch in batches:
-        for rows, texts in text_slices(batch):
-            shingles, starts = shingle_sets(texts, size)
-            out = []
-            for i, row in enumerate(rows.select(["set_id", "places"]).to_pylist()):
-                data = shingles[starts[i]:starts[i + 1]].tobytes()
-                for place in row["places"]:
-                    own = place["block"]
-                    out += [(place["family"], min(own, b), max(own, b), row["set_id"], own, data) for b in range(place["blocks"])]
-                if len(out) >= 1000 or i == len(texts) - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()))],
-                        ["family", "left_block", "right_block", "set_id", "own_block", "shingles"])
-                    out = []
-
-
 def similar_in_tile(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``left`` are similar to which of ``right``, by a token-group matrix over ``right``."""
     sizes = [np.array([len(s) for s in side], dtype=np.int64) for side in (left, right)]
@@ -220,10 +202,14 @@ def similar_in_tile(left: list[np.ndarray], right: list[np.ndarray], percent: in
     return similar
 
 
-def _links(tile: pa.Table, percent: int) -> pa.Table:
+def _links(tile: pa.Table, size: int, percent: int) -> pa.Table:
     """Links in one tile, as the smallest set that each of its sets is connected to."""
     ids, own = tile["set_id"].to_numpy(), tile["own_block"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+    sets = []
+    for batch in tile.to_batches():
+        for _, texts in text_slices(batch, limit=TILE_SLICE):
+            shingles, starts = shingle_sets(texts, size)
+            sets += [shingles[i:j] for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
     first, second = tile["left_block"][0].as_py(), tile["right_block"][0].as_py()
     left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
     if not len(left) or not len(right):
@@ -257,9 +243,12 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     pairs = parts.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b"))
     families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id"), "size"), "id")
 
-    # Similar sets are in the same size class or in neighbouring ones, so each set meets those of its own class and the next.
+    # Similar sets are in the same size class or in neighbouring ones, so in a component of more than one block each
+    # set meets only those of its own class and the next.
+    small = families.groupBy("component").agg(((F.count("*") <= BLOCK_SETS) & (F.sum("size") <= BLOCK_SHINGLES)).alias("small"))
     level = F.floor(F.log("size") / -np.log(percent / 100) + 1e-9) if percent < 100 else F.col("size")
-    families = families.withColumn("level", F.explode(F.array(level, level + 1))).select(
+    levels = F.when(F.col("small"), F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(level, level + 1))
+    families = families.join(small, "component").withColumn("level", F.explode(levels)).select(
         "id", "size", F.xxhash64("component", "level").alias("family"))
     blocks = families.groupBy("family").agg(F.count("*").alias("sets"), F.sum("size").alias("sizes")).where("sets > 1").select(
         "family", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("sizes") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
@@ -267,9 +256,12 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         "family", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))).alias("places")).write.parquet(
             f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
-    members = small_join(rows, chosen, "doc_id").withColumnRenamed("doc_id", "set_id").mapInArrow(
-        lambda b: _candidates(b, size), MEMBERS)
-    links = members.groupBy("family", "left_block", "right_block").applyInArrow(lambda t: _links(t, percent), "a long, b long")
+    # Texts are sent, not their shingles: they are smaller and compress well.
+    members = small_join(rows, chosen, "doc_id").select(F.col("doc_id").alias("set_id"), "text", F.explode("places").alias("p")).select(
+        "set_id", "text", "p.family", F.col("p.block").alias("own_block"), F.explode(F.expr("sequence(0, p.blocks - 1)")).alias("other"))
+    tiles = members.select("family", F.least("own_block", "other").alias("left_block"), F.greatest("own_block", "other").alias("right_block"),
+                           "set_id", "own_block", "text").groupBy("family", "left_block", "right_block")
+    links = tiles.applyInArrow(lambda t: _links(t, size, percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "set_id")
     reached = classes.select("set_key", "set_id").join(found, "set_id", "left").select(
         "set_key", F.coalesce("component", "set_id").alias("component_id"))
