@@ -1,4 +1,4 @@
-"""Connected components of link tables, and the join helpers that feed them."""
+"""Connected components of link tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 
 from churnflow.session import run_folder
 
-MAX_BROADCAST_ROWS = 500_000
-
-
-def small_join(rows: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join with a side of a few long columns: broadcast up to ``MAX_BROADCAST_ROWS`` counted rows, shuffled beyond."""
-    fits = small.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(small) if fits else small, on, how)
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest member) for every id in ``edges`` (a, b).

@@ -1,8 +1,8 @@
 """Similarity join of documents by the Jaccard similarity of their word shingles.
 
-Sets that could be similar at all are first found by shared parts: the
-shingles are dealt by hash into more parts than two similar sets can
-differ by, so similar sets agree in at least one whole part. A token-group
+Sets that could be similar at all are first found by their rarest shingles:
+similar sets always share one of them, and texts that have only a common
+passage in common rarely do. A token-group
 matrix then decides inside each family of such sets: similar sets form small
 groups with a stored token union, the overlap of a set with a union bounds
 its overlap with every member, and only groups that qualify are opened.
@@ -19,19 +19,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.llm.arrays import starts_of, string_bytes, text_slices
-from churnflow.llm.components import connected_components, small_join, tile_labels
+from churnflow.llm.components import connected_components, tile_labels
 from churnflow.llm.host_rules import BLANKS
+from churnflow.llm.id_filter import split_by_ids
 from churnflow.session import run_folder
 
-SETS = "doc_id long, n_shingles long, set_key binary, parts array<long>"
+SETS = "doc_id long, n_shingles long, set_key binary, keys array<long>"
 # A block of a family holds about so many sets and shingles at most; every set is sent once for each block.
 BLOCK_SETS = 800
 BLOCK_SHINGLES = 2_000_000
 TILE_SLICE = 4 << 20
 GROUP_SETS = 32
 COLUMNS = 4096
-PARTS_AT_ONCE = 1 << 20
-SPARE_PARTS = 12  # one spare part for so many that are needed
+KEYS_AT_ONCE = 1 << 20
+CELLS = 1 << 22
+RANGES = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,83 +84,118 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], starts_of(np.bincount(owners[new], minlength=len(texts)))
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of one set, for its own size class and the next larger one.
+def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """About how many sets hold the shingles of each of ``CELLS`` hash ranges, counted over all texts.
 
-    Sizes fall in classes a factor 100 / percent apart, so similar sets are in
-    the same or in neighbouring classes. If sets of up to ``most`` shingles
-    are similar, they differ in at most ``most * 2 * (1 - s) / (1 + s)``.
-
-    There are ``spare`` + 1 more parts than that, so similar sets agree in as
-    many. Empty parts would join sets that have nothing in common. Few sets have
-    more than ``spare`` of them, and only those have keys for their empty parts:
-    if two similar sets agree in empty parts alone, both are such sets.
+    Every task counts into one array of fixed size. The arrays are added up range by
+    range as they stream in, so neither the tasks nor the result grow with the table.
+    """
+    width = CELLS // RANGES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                cells, more = np.unique(_cells(shingle_sets(texts, size)[0]), return_counts=True)
+                counts[cells] += more
+        # Small counts take few bytes each once the empty upper halves are compressed.
+        found = [(i, part.tobytes()) for i, part in enumerate(np.minimum(counts, 65535).astype("<u2").reshape(RANGES, width)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int32()), pa.array([c for _, c in found], pa.binary())],
+                                         ["range", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column("range").to_pylist(), batch.column("counts").to_pylist()):
+                sums.setdefault(i, np.zeros(width, np.int64))
+                sums[i] += np.frombuffer(counts, "<u2")
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())],
+                                         ["range", "counts"])
+
+    kind = "range int, counts binary"
+    total = np.zeros((RANGES, width), np.int64)
+    for i, counts in docs.select("text").mapInArrow(count, kind).repartition("range").mapInArrow(add, kind).collect():
+        total[i] = np.frombuffer(counts, np.int64)
+    return total.ravel()
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles // np.uint64(2 ** 64 // CELLS)).astype(np.int64)
+
+
+def rare_shingles(shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, as many as leave fewer than ``percent`` per cent of it, and where each set's start.
+
+    Similar sets share at least ``percent`` per cent of either. With all shingles in one
+    order, the first one that they share is therefore among these of both sets,
+    whatever the order. Rare ones first keeps apart texts that share only common passages.
     """
-    share = percent / 100
-    own = int(np.floor(np.log(len(shingles)) / -np.log(share) + 1e-9)) if share < 1 else len(shingles)
-    keys = []
-    for level in (own, own + 1):
-        most = int(np.floor(share ** -(level + 1) + 1e-6)) if share < 1 else len(shingles)
-        differ = int(2 * most * (100 - percent) / (100 + percent) + 1e-9)
-        spare = differ // SPARE_PARTS + 3
-        parts = differ + 1 + spare
-        part = ((shingles >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(shingles[order] ^ np.uint64(77)), dtype=np.uint64)])
-        ends = starts_of(np.bincount(part, minlength=parts))
-        filled = ends[1:] > ends[:-1]
-        names = _mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 32))
-        found = _mix(names ^ (sums[ends[1:]] - sums[ends[:-1]]))
-        keys.append(found if parts - filled.sum() > spare else found[filled])
-    return np.concatenate(keys).view(np.int64)
-
-
-def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    sizes = np.diff(starts)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((counts[_cells(shingles)], owners))  # stable: equal counts stay in hash order
+    chosen = np.where(sizes > 0, sizes + (-sizes * percent) // 100 + 1, 0)
+    first = np.arange(len(shingles)) - starts[owners] < chosen[owners]
+    return shingles[order[first]].view(np.int64), starts_of(chosen)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch):
             shingles, starts = shingle_sets(texts, size)
-            runs = [shingles[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
-            keys = [part_keys(r, percent) if len(r) else np.zeros(0, np.int64) for r in runs]
-            ends = pa.array(starts_of(np.array([len(k) for k in keys])), pa.int32())
+            runs = zip(starts[:-1].tolist(), starts[1:].tolist())
+            keys, ends = rare_shingles(shingles, starts, counts, percent)
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": rows.column("doc_id"), "n_shingles": np.diff(starts),
-                 "set_key": pa.array([xxhash.xxh3_128_digest(r.tobytes()) if len(r) else None for r in runs], pa.binary()),
-                 "parts": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))})
+                 "set_key": pa.array([xxhash.xxh3_128_digest(shingles[a:b].tobytes()) if b > a else None for a, b in runs], pa.binary()),
+                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))})
 
 
-def thin_parts(ids: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer pairs of part and id that connect the same ids; ``ids`` ascend and have ``counts`` parts each.
+def thin_keys(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of fewer ``keys`` that connect the same ids; ``ids`` ascend and have ``counts`` keys each.
 
-    Every part keeps its smallest id. Any other id keeps one of the parts that
-    it shares with the same smallest id, chosen by hash, so that a part that
+    Every key keeps its smallest id. Any other id keeps one of the keys that
+    it shares with the same smallest id, chosen by hash, so that a key that
     very many ids hold is passed on about once.
     """
-    owners = np.repeat(ids, counts)
-    order = np.argsort(parts, kind="stable")
-    parts, owners = parts[order], owners[order]
-    head = np.ones(len(parts), bool)
-    head[1:] = parts[1:] != parts[:-1]
+    place = np.argsort(keys, kind="stable")
+    keys, owners = keys[place], np.repeat(ids, counts)[place]
+    head = np.ones(len(keys), bool)
+    head[1:] = keys[1:] != keys[:-1]
     low = owners[np.flatnonzero(head)][np.cumsum(head) - 1]
     rest = np.flatnonzero(owners != low)
-    rest = rest[np.lexsort((_mix(parts[rest].view(np.uint64) ^ owners[rest].view(np.uint64)), low[rest], owners[rest]))]
+    rest = rest[np.lexsort((_mix(keys[rest].view(np.uint64) ^ owners[rest].view(np.uint64)), low[rest], owners[rest]))]
     new = np.ones(len(rest), bool)
     new[1:] = (owners[rest[1:]] != owners[rest[:-1]]) | (low[rest[1:]] != low[rest[:-1]])
-    kept = np.concatenate([np.flatnonzero(head), rest[new]])
-    return parts[kept], owners[kept]
+    return place[np.concatenate([np.flatnonzero(head), rest[new]])]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thinned parts of each slice of the sets, with equal sets taken once."""
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of each slice of the sets, with equal sets taken once and keys thinned among sets of one size."""
     for batch in batches:
-        ends = np.cumsum(batch.column("parts").value_lengths().to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // PARTS_AT_ONCE)) + 1
+        ends = np.cumsum(batch.column("keys").value_lengths().to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // KEYS_AT_ONCE)) + 1
         for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
             rows = batch.slice(begin, end - begin).sort_by("doc_id")
             first = {key: i for i, key in reversed(list(enumerate(rows.column("set_key").to_pylist())))}
             rows = rows.take(pa.array(sorted(first.values()), pa.int64()))
-            listed = rows.column("parts")
-            part, owner = thin_parts(rows.column("doc_id").to_numpy(), listed.value_lengths().to_numpy(), listed.flatten().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(owner)], ["part", "id"])
+            ids, counts = rows.column("doc_id").to_numpy(), rows.column("keys").value_lengths().to_numpy()
+            keys, sizes = rows.column("keys").flatten().to_numpy(), np.repeat(rows.column("n_shingles").to_numpy(), counts)
+            kept = thin_keys(ids, counts, _mix(keys.view(np.uint64) ^ _mix(sizes.view(np.uint64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(np.repeat(ids, counts)[kept]), pa.array(sizes[kept])],
+                                             ["key", "id", "size"])
+
+
+def related_sets(keys: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all sets that share a key and may be similar by their sizes.
+
+    Sorted by size, the sets of one key fall apart where the next one is too
+    large to be similar to the one before it, and so to all smaller ones.
+    """
+    by_size = Window.partitionBy("key").orderBy("size", "id")
+    apart = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(False))
+    runs = keys.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(by_size))
+    low = F.min("id").over(Window.partitionBy("key", "run"))
+    return runs.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def similar_in_tile(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -232,15 +269,15 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard")
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rows.mapInArrow(lambda b: _sets(b, size, percent), SETS).write.parquet(f"{folder}/sets")
+    counts = count_shingles(rows, size)
+    rows.mapInArrow(lambda b: _sets(b, size, percent, counts), SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
 
     filled = sets.where("set_key is not null")
     filled.groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.max("n_shingles").alias("size")).write.parquet(f"{folder}/classes")
     classes = spark.read.schema("set_key binary, set_id long, size long").parquet(f"{folder}/classes")
-    parts = filled.select("doc_id", "set_key", "parts").mapInArrow(_parts, "part long, id long")
-    low = F.min("id").over(Window.partitionBy("part"))
-    pairs = parts.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    keys = filled.select("doc_id", "set_key", "n_shingles", "keys").mapInArrow(_keys, "key long, id long, size long")
+    pairs = related_sets(keys, percent)
     families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id"), "size"), "id")
 
     # Similar sets are in the same size class or in neighbouring ones, so in a component of more than one block each
@@ -257,7 +294,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
     # Texts are sent, not their shingles: they are smaller and compress well.
-    members = small_join(rows, chosen, "doc_id").select(F.col("doc_id").alias("set_id"), "text", F.explode("places").alias("p")).select(
+    members = split_by_ids(rows, chosen, "doc_id")[0].join(chosen, "doc_id").select(F.col("doc_id").alias("set_id"), "text", F.explode("places").alias("p")).select(
         "set_id", "text", "p.family", F.col("p.block").alias("own_block"), F.explode(F.expr("sequence(0, p.blocks - 1)")).alias("other"))
     tiles = members.select("family", F.least("own_block", "other").alias("left_block"), F.greatest("own_block", "other").alias("right_block"),
                            "set_id", "own_block", "text").groupBy("family", "left_block", "right_block")

@@ -150,33 +150,28 @@ def test_pipeline_stages_with_a_repeated_row(spark):
     assert found == sorted([rows[0], *[(2, "y", left, len(left))] * 3, rows[4], rows[6]], key=repr)
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_every_pair_at_the_bound_shares_a_part(percent):
+@pytest.mark.parametrize("percent", [80, 90, 100])
+def test_every_pair_at_the_bound_shares_a_rare_shingle(percent):
     chance = np.random.default_rng(4)
+    counts = chance.integers(0, 4, jaccard_join.CELLS)
     for shared in np.repeat([1, 3, 9, 12, 40, 100], 200).tolist():
         other = shared * (100 - percent) // percent
         cut = int(chance.integers(0, other + 1))
-        hashes = chance.integers(0, 1 << 63, shared + other).astype(np.uint64)
+        hashes = chance.integers(0, 1 << 64, shared + other, dtype=np.uint64)
         sets = [np.sort(np.delete(hashes, np.s_[a:b])) for a, b in ((shared, shared + cut), (shared + cut, shared + other))]
-        assert len(np.intersect1d(*(jaccard_join.part_keys(s, percent) for s in sets)))
+        sizes = np.array([0, *(len(s) for s in sets)])
+        rare, starts = jaccard_join.rare_shingles(np.concatenate(sets), np.array([0, *sizes.cumsum()]), counts, percent)
+        assert starts[1] == 0 and len(np.intersect1d(rare[:starts[2]], rare[starts[2]:]))
 
 
-def test_similar_sets_share_a_part_when_one_deal_fails():
-    # Made-up hashes: all shared shingles lie in parts that also hold a difference when first dealt.
-    draw = np.random.default_rng(5)
-    both = draw.integers(0, 1 << 63, 400_000, dtype=np.uint64)
-    place = (both >> np.uint64(33)).astype(np.int64)
-    left, right = both[:8], both[8:16]
-    good = np.ones(len(both), bool)
-    for parts in (19, 21):  # for 168 shingles of which 90 per cent are shared
-        good &= np.isin(place % parts, place[:16] % parts)
-    shared = both[16:][good[16:]][:160]
-    sets = [np.sort(np.concatenate([shared, own])) for own in (left, right)]
-    assert len(shared) == 160 and 100 * len(shared) >= 90 * (len(shared) + 16)
-    assert len(np.intersect1d(*(jaccard_join.part_keys(s, 90) for s in sets)))
+def test_shingles_are_counted_over_all_texts(docs, texts):
+    counts = jaccard_join.count_shingles(docs, 3)
+    shingles, _ = jaccard_join.shingle_sets(pa.array([t or "" for t in texts], pa.large_string()), 3)
+    expected = np.bincount((shingles // np.uint64(2 ** 64 // jaccard_join.CELLS)).astype(np.int64), minlength=jaccard_join.CELLS)
+    assert (counts == expected).all()
 
 
-def test_thinned_parts_connect_the_same_ids():
+def test_thinned_keys_connect_the_same_ids():
     def groups(pairs):
         label = {i: i for _, i in pairs}
         for _ in label:
@@ -193,10 +188,16 @@ def test_thinned_parts_connect_the_same_ids():
         counts[0] = 1
         ids, parts = np.arange(60, dtype=np.int64) * 7, draw.integers(-most, most, counts.sum())
         full = list(zip(parts.tolist(), np.repeat(ids, counts).tolist()))
-        thin = list(zip(*(x.tolist() for x in jaccard_join.thin_parts(ids, counts, parts))))
+        thin = [full[i] for i in jaccard_join.thin_keys(ids, counts, parts)]
         assert set(thin) <= set(full) and groups(thin) == groups(full)
 
 
+def test_sets_of_one_key_fall_apart_by_size(spark):
+    rows = [(7, 1, 100), (7, 5, 125), (7, 3, 156), (7, 2, 300), (7, 4, 374), (7, 9, 1000), (8, 9, 1000), (8, 4, 374)]
+    links = jaccard_join.related_sets(spark.createDataFrame(rows, "key long, id long, size long"), 80)
+    assert {tuple(r) for r in links.collect()} == {(5, 1), (3, 1), (4, 2)}
+
+
 def test_components_of_a_chain_and_of_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(61)}
