@@ -105,8 +105,47 @@ def customer_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_feature_time")
 
 
+def customer_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """From when to when each customer held a plan, contract and churn state, written as Parquet.
+
+    A period ends with the customer's next batch that changes one of them or breaks
+    the silver rules; ``valid_to`` is null while it lasts. Undated rows are ignored.
+    """
+    state = ["subscription_type", "contract_length", "churn"]
+    rows = read_table(spark, tables_dir, "bronze_events").where("created_at is not null").select(
+        "customer_id", "created_at", F.struct("src_offset", "src_partition").alias("position"),
+        F.struct(*state, F.coalesce(silver_rules(), F.lit(False)).alias("valid")).alias("version"))
+    # One row per customer and batch is left before the windows, also of a customer with very many rows.
+    versions = rows.groupBy("customer_id", "created_at").agg(F.max_by("version", "position").alias("version"))
+    own = Window.partitionBy("customer_id").orderBy("created_at")
+    changed = ~F.lag("version").over(own).eqNullSafe(F.col("version"))
+    periods = versions.select("*", F.lead("created_at").over(own).alias("next"), changed.cast("int").alias("changed")).withColumn(
+        "period", F.sum("changed").over(own)).where("version.valid")
+    out = periods.groupBy("customer_id", "period").agg(
+        F.min("created_at").alias("valid_from"), F.max_by("next", "created_at").alias("valid_to"),
+        F.first("version").alias("version"), F.count("*").alias("versions")).select(
+            "customer_id", "valid_from", "valid_to", *[f"version.{c}" for c in state], "versions")
+    path = path or run_folder(spark, "customer_history")
+    out.write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
+CUSTOMER_HISTORY_SQL = """
+WITH v AS (SELECT customer_id, created_at, subscription_type AS s, contract_length AS c, churn, coalesce(
+                    age BETWEEN 18 AND 100 AND tenure BETWEEN 0 AND 120 AND total_spend > 0 AND NOT isnan(total_spend)
+                    AND churn IS NOT NULL, false) AS valid
+           FROM bronze_events WHERE created_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY customer_id, created_at ORDER BY src_offset DESC, src_partition DESC) = 1),
+n AS (SELECT *, lead(created_at) OVER w AS next, row_number() OVER w AS place,
+             row_number() OVER (PARTITION BY customer_id, valid, s, c, churn ORDER BY created_at) AS own_place
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY created_at))
+SELECT customer_id, min(created_at) AS valid_from, arg_max_null(next, created_at) AS valid_to, s AS subscription_type,
+       c AS contract_length, churn, count(*) AS versions
+FROM n WHERE valid GROUP BY customer_id, s, c, churn, place - own_place
+"""
+
 POINT_IN_TIME_TRAINING_SET_SQL = f"""
 WITH ranked AS (SELECT *, rank() OVER (PARTITION BY customer_id, event_timestamp ORDER BY created_timestamp DESC NULLS LAST) AS r
                 FROM feature_rows),

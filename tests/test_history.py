@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from churnflow.operators.asof import asof_join
 from churnflow.operators.quantiles import exact_quantiles
-from churnflow.plans import history, registry
+from churnflow.plans import history, nightly, registry
 from churnflow.sources.commits import CommitLog
 from tests.oracle import assert_matches
 
 CASES = [(history.point_in_time_training_set, history.POINT_IN_TIME_TRAINING_SET_SQL),
          (history.churn_movements, history.CHURN_MOVEMENTS_SQL),
          (history.feature_freshness, history.FEATURE_FRESHNESS_SQL),
-         (history.customer_trace, history.CUSTOMER_TRACE_SQL)]
+         (history.customer_trace, history.CUSTOMER_TRACE_SQL),
+         (history.customer_history, history.CUSTOMER_HISTORY_SQL),
+         (nightly.nightly_refresh, nightly.NIGHTLY_REFRESH_SQL)]
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
@@ -93,3 +95,18 @@ def test_exact_quantiles_equal_the_builtin_with_any_number_of_buckets(spark, odd
         spark.conf.set("spark.sql.shuffle.partitions", before)
     expected = rows.groupBy("contract_length").agg(F.percentile("total_spend", places).alias("q")).collect()
     assert found == {r.contract_length: r.q for r in expected}
+
+
+@pytest.mark.parametrize("step", ["rebuild_layers", "export_features", "lake.publish_version"])
+def test_a_night_that_broke_off_is_finished_by_the_next_run(spark, odd_dir, scratch, monkeypatch, step):
+    def broken(*args, **kwargs):
+        raise RuntimeError("broken off")
+
+    with monkeypatch.context() as m:
+        m.setattr(f"churnflow.plans.nightly.{step}", broken)
+        with pytest.raises(RuntimeError):
+            nightly.nightly_refresh(spark, odd_dir, root=scratch)
+    for _ in range(2):
+        assert_matches(nightly.nightly_refresh(spark, odd_dir, root=scratch), odd_dir, nightly.NIGHTLY_REFRESH_SQL)
+    exports = CommitLog(spark, f"{scratch}/exports").read("features", "customer_id string")
+    assert exports.count() == exports.distinct().count() > 0
