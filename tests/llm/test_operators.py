@@ -198,6 +198,13 @@ def test_sets_of_one_key_fall_apart_by_size(spark):
     assert {tuple(r) for r in links.collect()} == {(5, 1), (3, 1), (4, 2)}
 
 
+def test_tables_without_words_have_no_similar_documents(spark):
+    rows = [(1, None), (2, " "), (3, "")]
+    for some in (rows, []):
+        found = jaccard_join.join_similar(spark.createDataFrame(some, "doc_id long, text string")).collect()
+        assert sorted(map(tuple, found)) == [(i, 0, i) for i, _ in some]
+
+
 def test_components_of_a_chain_and_of_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(61)}
