@@ -1,9 +1,10 @@
 """Similarity join of documents by the Jaccard similarity of their word shingles.
 
 Sets that could be similar at all are first found by their rarest shingles:
-similar sets always share one of them, and texts that have only a common
-passage in common rarely do. A token-group
-matrix then decides inside each family of such sets: similar sets form small
+similar sets always share one of them. Sets that share one are compared by
+sketches, a few bits for each shingle, which never rule out a similar set but
+tell apart texts that have only a passage in common. A token-group
+matrix then decides inside each family of sets that are left: similar sets form small
 groups with a stored token union, the overlap of a set with a union bounds
 its overlap with every member, and only groups that qualify are opened.
 """
@@ -24,7 +25,8 @@ from churnflow.llm.host_rules import BLANKS
 from churnflow.llm.id_filter import split_by_ids
 from churnflow.session import run_folder
 
-SETS = "doc_id long, n_shingles long, set_key binary, keys array<long>"
+SETS = "doc_id long, n_shingles long, set_key binary, keys array<long>, sketch binary"
+CLASSES = "set_key binary, set_id long, size long, sketch binary"
 # A block of a family holds about so many sets and shingles at most; every set is sent once for each block.
 BLOCK_SETS = 800
 BLOCK_SHINGLES = 2_000_000
@@ -138,6 +140,20 @@ def rare_shingles(shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray,
     return shingles[order[first]].view(np.int64), starts_of(chosen)
 
 
+def sketches(shingles: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A bit string for each set: every shingle flips one bit, so two sets differ in at least as many shingles as bits.
+
+    It has two to four bits for each shingle, at least 256, in a power of two: folding a longer one in half gives the shorter one.
+    """
+    sizes = np.diff(starts)
+    bits = 1 << np.ceil(np.log2(np.maximum(2 * sizes, 256))).astype(np.int64)
+    begins = starts_of(bits)
+    at = np.repeat(begins[:-1], sizes) + (shingles & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flipped = np.packbits((np.bincount(at, minlength=begins[-1]) & 1).astype(bool), bitorder="little")
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(sizes), [None, pa.py_buffer(begins // 8), pa.py_buffer(flipped)]).cast(pa.binary())
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch):
@@ -147,7 +163,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": rows.column("doc_id"), "n_shingles": np.diff(starts),
                  "set_key": pa.array([xxhash.xxh3_128_digest(shingles[a:b].tobytes()) if b > a else None for a, b in runs], pa.binary()),
-                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))})
+                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys)), "sketch": sketches(shingles, starts)})
 
 
 def thin_keys(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -170,7 +186,7 @@ def thin_keys(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarr
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each slice of the sets, with equal sets taken once and keys thinned among sets of one size."""
+    """Keys of each slice of the sets, with equal sets taken once."""
     for batch in batches:
         ends = np.cumsum(batch.column("keys").value_lengths().to_numpy())
         cuts = np.flatnonzero(np.diff(ends // KEYS_AT_ONCE)) + 1
@@ -178,22 +194,99 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(begin, end - begin).sort_by("doc_id")
             first = {key: i for i, key in reversed(list(enumerate(rows.column("set_key").to_pylist())))}
             rows = rows.take(pa.array(sorted(first.values()), pa.int64()))
-            ids, counts = rows.column("doc_id").to_numpy(), rows.column("keys").value_lengths().to_numpy()
-            keys, sizes = rows.column("keys").flatten().to_numpy(), np.repeat(rows.column("n_shingles").to_numpy(), counts)
-            kept = thin_keys(ids, counts, _mix(keys.view(np.uint64) ^ _mix(sizes.view(np.uint64))).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(np.repeat(ids, counts)[kept]), pa.array(sizes[kept])],
-                                             ["key", "id", "size"])
-
+            counts = rows.column("keys").value_lengths().to_numpy()
+            ids, sizes = (np.repeat(rows.column(c).to_numpy(), counts) for c in ("doc_id", "n_shingles"))
+            yield pa.RecordBatch.from_arrays([rows.column("keys").flatten(), pa.array(ids), pa.array(sizes)], ["key", "id", "size"])
 
-def related_sets(keys: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all sets that share a key and may be similar by their sizes.
 
-    Sorted by size, the sets of one key fall apart where the next one is too
-    large to be similar to the one before it, and so to all smaller ones.
+def _runs(keys: DataFrame, percent: int) -> DataFrame:
+    """``keys`` with a ``run`` number: sorted by size, the sets of one key fall apart where the next one
+    is too large to be similar to the one before it, and so to all smaller ones.
     """
     by_size = Window.partitionBy("key").orderBy("size", "id")
     apart = F.coalesce(100 * F.lag("size").over(by_size) < percent * F.col("size"), F.lit(False))
-    runs = keys.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(by_size))
+    return keys.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(by_size))
+
+
+def near_by_sketch(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """A number for each set, equal where sets are connected by pairs that may be similar by size and sketch.
+
+    ``sizes`` ascend. A set that is connected once is not compared with the others of its
+    number again, so many near copies of one text cost little more than one comparison each.
+    """
+    words = np.array([len(b) // 8 for b in bits])
+    first = {w: int(np.searchsorted(words, w)) for w in np.unique(words).tolist()}
+    folded = {w: np.stack([np.bitwise_xor.reduce(np.frombuffer(b, "<u8").reshape(-1, w)) for b in bits[i:]]) for w, i in first.items()}
+    numbers, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left):
+        number, open_sets, left = left[0], [left[0]], left[1:]
+        while open_sets and len(left):
+            one = open_sets.pop()
+            low, high = -(-percent * sizes[one] // 100), 100 * sizes[one] // percent
+            begin, end = np.searchsorted(sizes[left], low), np.searchsorted(sizes[left], high, side="right")
+            others = left[begin:end]
+            if not len(others):
+                continue
+            width = int(words[min(one, others[0])])
+            rows, skipped = folded[width], first[width]
+            apart = np.bitwise_count(rows[others - skipped] ^ rows[one - skipped]).sum(axis=1, dtype=np.int64)
+            # Similar sets differ in at most this share of the shingles of both.
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[one])
+            numbers[others[near]] = number
+            open_sets += others[near].tolist()
+            left = np.delete(left, begin + np.flatnonzero(near))
+    return numbers
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by ``group``, cut anew so that no group is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        groups = batch.column("group").to_numpy()
+        if not len(groups):
+            continue
+        cut = int(np.searchsorted(groups, groups[-1]))
+        if held and (cut or held[-1].column("group")[0].as_py() != groups[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """A key for all sets of a group that may be similar by their sketches, thinned among sets of one size."""
+    for table in _whole_groups(batches):
+        groups, ids, sizes = (table[c].to_numpy() for c in ("group", "id", "size"))
+        bits = table["sketch"].to_pylist()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        numbers = np.concatenate([a + near_by_sketch(sizes[a:b], bits[a:b], percent) for a, b in zip(cuts, cuts[1:])])
+        shared = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+        shared = shared[np.argsort(ids[shared], kind="stable")]
+        ids, sizes = ids[shared], sizes[shared]
+        keys = _mix(groups[shared].view(np.uint64) ^ _mix(numbers[shared].astype(np.uint64)))
+        if len(ids):
+            kept = thin_keys(*np.unique(ids, return_counts=True), _mix(keys ^ _mix(sizes.view(np.uint64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(a[kept]) for a in (keys.view(np.int64), ids, sizes)], ["key", "id", "size"])
+
+
+def near_sets(keys: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``keys`` (key, id, size) that are left, under new names, once sketches have told their sets apart.
+
+    Near copies share many keys, so each group of sets is compared once, whatever the number of its keys.
+    """
+    groups = _runs(keys, percent).groupBy("key", "run").agg(F.sort_array(F.collect_set("id")).alias("ids")).where("size(ids) > 1")
+    members = groups.select("ids").distinct().select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id"))
+    sketched = members.join(classes.select(F.col("set_id").alias("id"), "size", "sketch"), "id")
+    return sketched.repartition("group").sortWithinPartitions("group", "size", "id").select("group", "id", "size", "sketch").mapInArrow(
+        lambda b: _near(b, percent), "key long, id long, size long")
+
+
+def related_sets(keys: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all sets that share a key and may be similar by their sizes."""
+    runs = _runs(keys, percent)
     low = F.min("id").over(Window.partitionBy("key", "run"))
     return runs.withColumn("low", low).where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
 
@@ -274,10 +367,11 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
 
     filled = sets.where("set_key is not null")
-    filled.groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.max("n_shingles").alias("size")).write.parquet(f"{folder}/classes")
-    classes = spark.read.schema("set_key binary, set_id long, size long").parquet(f"{folder}/classes")
+    filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("set_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch")).write.parquet(f"{folder}/classes")
+    classes = spark.read.schema(CLASSES).parquet(f"{folder}/classes")
     keys = filled.select("doc_id", "set_key", "n_shingles", "keys").mapInArrow(_keys, "key long, id long, size long")
-    pairs = related_sets(keys, percent)
+    pairs = related_sets(near_sets(keys, classes, percent), percent)
     families = connected_components(pairs).join(classes.select(F.col("set_id").alias("id"), "size"), "id")
 
     # Similar sets are in the same size class or in neighbouring ones, so in a component of more than one block each

@@ -198,6 +198,29 @@ def test_sets_of_one_key_fall_apart_by_size(spark):
     assert {tuple(r) for r in links.collect()} == {(5, 1), (3, 1), (4, 2)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_sketches_part_texts_with_one_passage_in_common_but_no_similar_sets(percent):
+    chance = np.random.default_rng(5)
+    for shared in [1, 3, 9, 40, 130, 700, 3000]:
+        other = shared * (100 - percent) // percent
+        core, own = chance.integers(0, 1 << 64, shared, dtype=np.uint64), chance.integers(0, 1 << 64, other, dtype=np.uint64)
+        passage = [np.append(core[:shared // 5], chance.integers(0, 1 << 64, shared, dtype=np.uint64)) for _ in range(4)]
+        sets = sorted([np.append(core, own[:other // 2]), np.append(core, own[other // 2:]), *passage], key=len)
+        bits = jaccard_join.sketches(np.concatenate(sets), np.array([0, *np.cumsum([len(x) for x in sets])])).to_pylist()
+        found = jaccard_join.near_by_sketch(np.array([len(x) for x in sets]), bits, percent)
+        similar = [i for i, x in enumerate(sets) if np.isin(core, x).all()]
+        assert len(similar) == 2 and len(set(found[similar])) == 1
+        assert percent == 50 or shared < 9 or len(set(found)) == 5
+
+
+def test_groups_stay_whole_when_batches_are_cut_anew():
+    groups = np.repeat([-4, 0, 1, 5, 9], [3, 1, 7, 2, 4])
+    for rows in (1, 2, 3, 5, 17):
+        batches = [pa.record_batch({"group": groups[i:i + rows]}) for i in range(0, len(groups), rows)]
+        tables = [t["group"].to_pylist() for t in jaccard_join._whole_groups(iter(batches)) if len(t)]
+        assert sum(tables, []) == groups.tolist() and all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
+
+
 def test_tables_without_words_have_no_similar_documents(spark):
     rows = [(1, None), (2, " "), (3, "")]
     for some in (rows, []):
