@@ -62,3 +62,10 @@ def test_roc_points_run_from_origin_to_one(spark):
     assert (pts[0].fpr, pts[0].tpr) == (0.0, 0.0) and (pts[-1].fpr, pts[-1].tpr) == (1.0, 1.0)
     # Positives at 0.9 and 0.8, negatives at 0.8, 0.3 and 0.1: AUC = (3 + 0.5 + 2) / 6.
     assert math.isclose(pts[0].auc, 5.5 / 6)
+
+
+def test_fits_share_their_rows_among_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for n, parts in ((50, 1), (20_000, 1), (20_001, min(2, cores)), (60_000, min(3, cores))):
+        sized = mdl._sized(spark.range(0, n, 1, 1), n)
+        assert sized.rdd.getNumPartitions() == parts and sized.count() == n
