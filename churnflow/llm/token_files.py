@@ -24,15 +24,12 @@ from pyspark.sql import functions as F
 
 from churnflow.llm.arrays import text_slices
 from churnflow.llm.encoding import ENCODED_AT_ONCE, encoder_for
+from churnflow.session import file_system
 
 MANIFEST = "shard int, path string, width int, n_docs long, n_ids long"
 SPANS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
-
-
 def _encode_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                   end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one task's documents as one shard. Each attempt has its own file
@@ -41,7 +38,7 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str
     width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     shard = TaskContext.get().partitionId()
     path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}"
-    system, local = _file_system(path)
+    system, local = file_system(path)
     system.create_dir(local.rpartition("/")[0], recursive=True)
     docs = total = 0
     with (system.open_output_stream(f"{local}.ids") as ids_out, system.open_output_stream(f"{local}.docs") as docs_out,
@@ -80,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
 def map_file(path: str, dtype: str) -> np.ndarray:
     """A shard file mapped into memory; one in a remote store is mapped from a passing copy."""
-    system, local = _file_system(path)
+    system, local = file_system(path)
     if system.get_file_info(local).size == 0:
         return np.zeros(0, dtype)
     if isinstance(system, fs.LocalFileSystem):
