@@ -107,6 +107,16 @@ def _shared_signs(group: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs[shared], "sign": signs[shared].astype(np.uint32).view(np.int32)})
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each value the number of different smaller ones. Small numbers are looked up in a table, which saves sorting them."""
+    size = int(values.max()) + 1
+    if size > 4 * len(values):
+        return np.unique(values, return_inverse=True)[1]
+    found = np.zeros(size, bool)
+    found[values] = True
+    return (np.cumsum(found) - 1)[values]
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Suffixes of an integer text (symbols from 1) in ascending order, by the difference cover {1, 2} modulo 3."""
     n = len(text)
@@ -114,14 +124,13 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), dtype=np.int64)
     s = np.concatenate([text, np.zeros(3, np.int64)]).astype(np.int64)
     sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
-    _, first = np.unique(s, return_inverse=True)
+    first = dense_ranks(s)
     base = int(first.max()) + 1
     pairs = first[sample] * base + first[sample + 1]
     if base > 1 << 20:
-        _, pairs = np.unique(pairs, return_inverse=True)
-    triple = pairs * base + first[sample + 2]
-    unique, names = np.unique(triple, return_inverse=True)
-    if len(unique) < len(sample):
+        pairs = dense_ranks(pairs)
+    names = dense_ranks(pairs * base + first[sample + 2])
+    if names.max() + 1 < len(sample):
         order = suffix_order(names + 1)
         names = np.empty(len(sample), np.int64)
         names[order] = np.arange(len(sample))
@@ -136,8 +145,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     rest = rest[np.argsort(pair_key(rest), kind="stable")]
     ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
     # Symbol pairs are ranked first, so that a pair and a name fit one integer.
-    both = first[:-1] * base + first[1:]
-    _, both = np.unique(both, return_inverse=True)
+    both = dense_ranks(first[:-1] * base + first[1:])
     triple_key = lambda i: both[i] * span + rank[i + 2]
     before = np.searchsorted(pair_key(ones), pair_key(rest)) + np.searchsorted(triple_key(twos), triple_key(rest))
     out = np.full(len(rest) + len(sampled), -1, np.int64)
@@ -164,10 +172,14 @@ def earliest_holders(raw: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
     number[at] = np.arange(len(at))
     order = number[suffix_order(text)]
     order = order[order >= 0]
-    where = at[order]
+    # Neighbours are compared by words of up to eight bytes; ``raw`` lacks the ends of the fragments.
+    where, width, words = (at - owner)[order], 1, raw.astype(np.uint64)
+    while 2 * width <= min(8, length):
+        words, width = words[:-width] | words[width:] << np.uint64(8 * width), 2 * width
     equal = np.ones(max(0, len(where) - 1), bool)
-    for i in range(length):
-        equal &= text[where[:-1] + i] == text[where[1:] + i]
+    for i in [*range(0, length - width, width), length - width]:
+        word = words[where + i]
+        equal &= word[:-1] == word[1:]
     group = np.concatenate([[0], np.cumsum(~equal)]) if len(where) else np.zeros(0, np.int64)
     low = np.minimum.reduceat(docs[owner[order]], np.flatnonzero(np.append(True, ~equal))) if len(where) else docs[:0]
     holder = np.empty(len(at), np.int64)

@@ -103,6 +103,28 @@ def test_suffix_order_equals_plain_sorting():
         assert passage_dedup.suffix_order(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
+def test_dense_ranks_of_small_and_large_numbers():
+    chance = np.random.default_rng(4)
+    for most in (1, 7, 300, 10 ** 12):
+        values = chance.integers(0, most, 60)
+        assert passage_dedup.dense_ranks(values).tolist() == np.unique(values, return_inverse=True)[1].tolist()
+
+
+@pytest.mark.parametrize("length", [1, 3, 8, 13, 50])
+def test_earliest_holders_for_every_length(length):
+    chance = np.random.default_rng(length)
+    raw = chance.integers(97, 99, 900).astype(np.uint8)
+    raw[400:600] = raw[:200]
+    sizes, docs = np.array([300, 100, 200, 300]), np.array([7, 3, 5, 1])
+    parts = np.split(raw, np.cumsum(sizes)[:-1])
+    strings = [(i, p[a:a + length].tobytes()) for i, p in enumerate(parts) for a in range(len(p) - length + 1)]
+    first: dict[bytes, int] = {}
+    for i, string in strings:
+        first[string] = min(first.get(string, 9), int(docs[i]))
+    owner, holder = passage_dedup.earliest_holders(raw, sizes, docs, length)
+    assert owner.tolist() == [i for i, _ in strings] and holder.tolist() == [first[s] for _, s in strings]
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     found = {r.doc_id: r for r in passage_dedup.remove_repeats(docs, 50).collect()}
     seen: set[bytes] = set()
